@@ -1,0 +1 @@
+"""DuckDB SQL stating what the relational queries return, used to test them."""

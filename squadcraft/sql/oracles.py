@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state."""
+
+ORACLES: dict[str, str] = {}
