@@ -15,7 +15,9 @@ from squadcraft.operators import (
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.snapshots import current_players as _current_players
 from squadcraft.operators.snapshots import latest_picks_per_entry
-from squadcraft.plans import jobs, store
+from squadcraft.plans import history_store, incremental, jobs, store
+from squadcraft.streaming import jobs as streams
+from squadcraft.streaming.latest import land_as_files
 from squadcraft.session import new_run_dir
 from squadcraft.sources.landed import League
 
@@ -379,3 +381,64 @@ def resume_weekly_run(spark, root):
     except jobs.StopRequested:
         pass
     return jobs.weekly_run(lg, run, max_iter=QUERY_ROUNDS)
+
+
+# --- landings: upserts, streams and incremental refresh --------------------------------------
+
+# Files a landed table is split into when it is replayed as a stream of landings.
+LANDING_FILES = 4
+
+
+def upsert_history_landings(spark, root):
+    """Apply each landing day's summaries to a stored history table; stop once, then resume."""
+    summaries = _league(spark, root).summaries
+    run = new_run_dir(spark, "history_upserts")
+    days = history_store.landing_days(summaries)
+    day = F.to_date("fetched_at")
+    for i, d in enumerate(days):
+        history_store.apply_landing(spark, f"{run}/history", summaries.where(day <= F.lit(d)))
+        if i == 0:
+            # A restart re-reads everything landed so far; applied landings are skipped.
+            history_store.apply_landing(spark, f"{run}/history", summaries.where(day <= F.lit(d)))
+    return store.read_current(spark, f"{run}/history")
+
+
+def _replay(spark, root, table):
+    run = new_run_dir(spark, f"stream_{table}")
+    landing = land_as_files(_league(spark, root).table(table), f"{run}/landing", LANDING_FILES)
+    return run, landing
+
+
+def stream_history_upserts(spark, root):
+    run, landing = _replay(spark, root, "summaries")
+    streams.history_upserts(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+    # Restarting on the same checkpoint finds nothing new and changes nothing.
+    return streams.history_upserts(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+
+
+def stream_manager_state(spark, root):
+    run, landing = _replay(spark, root, "picks")
+    streams.manager_states(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+    return streams.manager_states(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+
+
+def stream_current_players(spark, root):
+    run, landing = _replay(spark, root, "elements")
+    return streams.current_player_stream(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+
+
+def incremental_feature_refresh(spark, root):
+    """Build the feature table from all but the last landing day, then refresh with the rest."""
+    lg = _league(spark, root)
+    run = new_run_dir(spark, "features")
+    day = F.to_date("fetched_at")
+    days = sorted(set(history_store.landing_days(lg.summaries)) | set(
+        r["d"] for r in lg.elements.select(day.alias("d")).distinct().collect()))
+    cutoff = lg.summaries.select("fetched_at").unionByName(lg.elements.select("fetched_at")).where(
+        day < F.lit(days[-1])).agg(F.max("fetched_at")).first()[0]
+    incremental.build(spark, f"{run}/features", lg.elements, lg.summaries, lg.teams, lg.fixtures, cutoff)
+    if cutoff is not None:
+        incremental.refresh(spark, f"{run}/features", lg.elements, lg.summaries, lg.teams, lg.fixtures, cutoff)
+    return store.read_current(spark, f"{run}/features").select(
+        "player_id", "fixture_id", "gameweek", "total_points_rolling_previous_5i_",
+        "goals_scored_rolling_previous_5i_team_overall")
