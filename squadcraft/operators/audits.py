@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.snapshots import current_elements, latest_summaries
+from squadcraft.sources import reference_sql as rs
 
 # Landed document tables: landing key, and the columns whose equality makes two rows copies.
 LANDINGS = {
@@ -86,3 +87,43 @@ def league_counts(elements: DataFrame) -> DataFrame:
     """Distinct players and clubs per league among current player rows."""
     return current_elements(elements).groupBy("league_id").agg(
         F.count_distinct("id").alias("n_players"), F.count_distinct("team").alias("n_clubs"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+LANDING_DEDUP_REPORT_SQL = """
+SELECT 'elements' AS table_name, count(*) AS n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM elements)) AS n_repeats,
+       count(DISTINCT id) AS n_keys, (SELECT count(*) FROM (SELECT DISTINCT * FROM elements)) - count(DISTINCT id) AS n_superseded FROM elements
+UNION ALL
+SELECT 'summaries', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT element, fetched_at FROM summaries)),
+       count(DISTINCT element), (SELECT count(*) FROM (SELECT DISTINCT element, fetched_at FROM summaries)) - count(DISTINCT element) FROM summaries
+UNION ALL
+SELECT 'bootstrap', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT league_id, fetched_at FROM bootstrap)),
+       count(DISTINCT league_id), (SELECT count(*) FROM (SELECT DISTINCT league_id, fetched_at FROM bootstrap)) - count(DISTINCT league_id) FROM bootstrap
+UNION ALL
+SELECT 'picks', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT entry, event, fetched_at FROM picks)),
+       (SELECT count(*) FROM (SELECT DISTINCT entry, event FROM picks)),
+       (SELECT count(*) FROM (SELECT DISTINCT entry, event, fetched_at FROM picks)) - (SELECT count(*) FROM (SELECT DISTINCT entry, event FROM picks)) FROM picks
+"""
+
+REFERENTIAL_AUDIT_SQL = f"""
+WITH {rs.CUR_EL}, {rs.LAT_SU}, {rs.RAW_ENT}
+SELECT 'elements_team' AS "check", (SELECT count(*) FROM cur_el WHERE team NOT IN (SELECT id FROM teams)) AS failures
+UNION ALL SELECT 'elements_team_code', (SELECT count(*) FROM cur_el WHERE team_code NOT IN (SELECT code FROM teams))
+UNION ALL SELECT 'elements_club_pair', (SELECT count(*) FROM cur_el e JOIN teams a ON a.id = e.team
+                                        JOIN teams b ON b.code = e.team_code WHERE a.id <> b.id)
+UNION ALL SELECT 'fixtures_team', (SELECT count(*) FROM fixtures WHERE team_h NOT IN (SELECT id FROM teams)
+                                   OR team_a NOT IN (SELECT id FROM teams))
+UNION ALL SELECT 'history_fixture', (SELECT count(*) FROM (SELECT DISTINCT element, fixture FROM raw_ent)
+                                     WHERE fixture NOT IN (SELECT id FROM fixtures))
+UNION ALL SELECT 'history_element', (SELECT count(*) FROM (SELECT DISTINCT element FROM summaries)
+                                     WHERE element NOT IN (SELECT id FROM elements))
+UNION ALL SELECT 'picks_element', (SELECT count(*) FROM (SELECT DISTINCT entry, event, unnest(list_transform(picks, lambda p: p.element)) AS element FROM picks)
+                                   WHERE element NOT IN (SELECT id FROM elements))
+UNION ALL SELECT 'picks_size', (SELECT count(*) FROM (SELECT DISTINCT entry, event, fetched_at, len(picks) AS n FROM picks) WHERE n <> 15)
+"""
+
+LEAGUE_COUNTS_SQL = f"""
+WITH {rs.CUR_EL}
+SELECT league_id, count(DISTINCT id) AS n_players, count(DISTINCT team) AS n_clubs FROM cur_el GROUP BY league_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.snapshots import current_elements, latest_bootstrap
+from squadcraft.sources import reference_sql as rs
 
 SEASON_GAMEWEEKS = 38
 
@@ -118,3 +119,62 @@ def flatten_calendar(bootstrap: DataFrame) -> DataFrame:
     return latest.select("league_id", F.inline("events")).select(
         "league_id", F.col("id").alias("gameweek"), "name", "deadline_time", "finished", "is_current", "is_next",
     )
+
+
+# --- reference SQL (DuckDB) stating what the queries above return -------------------------------
+
+UPCOMING_FIXTURES_SQL = """
+SELECT id AS fixture_id, event AS gameweek, team_h, team_a, team_h_difficulty, team_a_difficulty, league_id
+FROM fixtures WHERE NOT finished AND event IS NOT NULL
+"""
+
+FIXTURE_SIDES_SQL = f"""
+WITH {rs.UPCOMING}, {rs.SIDES}
+SELECT fixture_id, was_home, gameweek, team_id, opponent_team, fixture_difficulty, league_id FROM sides
+"""
+
+UPCOMING_PLAYER_FIXTURES_SQL = f"""
+WITH {rs.CUR_EL}, {rs.UPCOMING}, {rs.SIDES}
+SELECT el.id AS player_id, s.fixture_id, s.gameweek, s.team_id, s.was_home, s.opponent_team, s.league_id
+FROM cur_el el JOIN sides s ON s.team_id = el.team
+"""
+
+BLANK_DOUBLE_GAMEWEEKS_SQL = """
+WITH weeks AS (SELECT t.id AS team_id, t.league_id, g.gameweek FROM teams t,
+               (SELECT unnest(range(1, 39)) AS gameweek) g),
+     n AS (SELECT team_id, event AS gameweek, count(*) AS n FROM (
+             SELECT team_h AS team_id, event FROM fixtures WHERE event IS NOT NULL
+             UNION ALL SELECT team_a, event FROM fixtures WHERE event IS NOT NULL) GROUP BY ALL)
+SELECT w.team_id, w.gameweek, w.league_id, coalesce(n.n, 0) AS n_fixtures,
+       CASE WHEN coalesce(n.n, 0) = 0 THEN 'blank' ELSE 'double' END AS kind
+FROM weeks w LEFT JOIN n ON n.team_id = w.team_id AND n.gameweek = w.gameweek
+WHERE coalesce(n.n, 0) <> 1
+"""
+
+NEXT_GAMEWEEK_SQL = """
+SELECT league_id, min(event) AS next_gameweek FROM fixtures WHERE NOT finished AND event IS NOT NULL GROUP BY league_id
+"""
+
+CURRENT_GAMEWEEK_SQL = """
+WITH lat AS (SELECT * FROM bootstrap QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY fetched_at DESC) = 1)
+SELECT league_id,
+       list_filter(events, lambda e: coalesce(e.is_current, false))[1].id AS current_gameweek,
+       list_filter(events, lambda e: coalesce(e.is_next, false))[1].id AS next_gameweek,
+       list_filter(events, lambda e: coalesce(e.is_next, false))[1].deadline_time AS next_deadline
+FROM lat
+"""
+
+FLATTEN_CALENDAR_SQL = """
+WITH lat AS (SELECT * FROM bootstrap QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY fetched_at DESC) = 1),
+     u AS (SELECT league_id, unnest(events) AS e FROM lat)
+SELECT league_id, e.id AS gameweek, e.name, e.deadline_time, e.finished, e.is_current, e.is_next FROM u
+"""
+
+NORMALIZE_FIXTURES_SQL = """
+SELECT id AS fixture_id, event AS gameweek, finished, team_h, team_a, team_h_difficulty, team_a_difficulty,
+       team_h_score, team_a_score, kickoff_time, league_id FROM fixtures
+"""
+
+NORMALIZE_TEAMS_SQL = """
+SELECT id AS team_id, code AS team_code, name AS team_name, short_name AS team_name_short, league_id FROM teams
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squadcraft.functions.text import decimal_or_null
 from squadcraft.operators.histories import explode_entries, typed_entries
 from squadcraft.operators.snapshots import current_elements, latest_summaries
+from squadcraft.sources import reference_sql as rs
 
 # Player columns carried into the dataset, in output order.
 PLAYER_COLUMNS = [
@@ -63,3 +64,11 @@ def build_dataset(elements: DataFrame, summaries: DataFrame, teams: DataFrame, f
         .join(finished, "fixture_id")
     )
     return joined.select(*DATASET_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+DATASET_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT * FROM ds
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.rolling import PLAYER_STATS, TEAM_STATS, rolling_means, rolling_name
+from squadcraft.sources import reference_sql as rs
 
 PERIOD = 5
 BASE_COLUMNS = ["player_id", "team_id", "gameweek", "was_home", "element_type", "opponent_team"]
@@ -199,3 +200,103 @@ def training_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     out = feats.select("player_id", "fixture_id", "team_id", "gameweek", "opponent_team", "league_id",
                        "total_points", *model_features(period))
     return out.dropna(how="all", subset=rolling)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+def _sql_means(stats, window: str, suffix: str, period: int = PERIOD) -> str:
+    return ", ".join(f"avg(CAST({s} AS DOUBLE)) OVER {window} AS {rolling_name(s, period, suffix)}" for s in stats)
+
+
+_RANGE = "ORDER BY gameweek RANGE BETWEEN 4 PRECEDING AND CURRENT ROW"
+_ROLLUP = ("coalesce(sum(expected_goals), 0) AS expected_goals, max(expected_goals_conceded) AS expected_goals_conceded, "
+           "coalesce(sum(goals_scored), 0) AS goals_scored, max(goals_conceded) AS goals_conceded, "
+           "max(team_code) AS team_code")
+_TEAM_CTES = (
+    f"roll AS (SELECT team_id, gameweek, was_home, {_ROLLUP} FROM ds GROUP BY ALL), "
+    f"tform AS (SELECT DISTINCT team_id, gameweek, {_sql_means(TEAM_STATS, f'(PARTITION BY team_id {_RANGE})', TEAM_SUFFIX)} "
+    "FROM roll), "
+    f"tvenue AS (SELECT team_id, gameweek, was_home, "
+    f"{_sql_means(TEAM_STATS, f'(PARTITION BY team_id, was_home {_RANGE})', TEAM_VENUE_SUFFIX)} FROM roll)"
+)
+
+PLAYER_ROLLING_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT player_id, fixture_id, gameweek, {_sql_means(PLAYER_STATS, f'(PARTITION BY player_id {_RANGE})', '')} FROM ds
+"""
+
+PLAYER_VENUE_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT player_id, fixture_id, gameweek, was_home,
+       {_sql_means(PLAYER_STATS, f'(PARTITION BY player_id, was_home {_RANGE})', PLAYER_VENUE_SUFFIX)} FROM ds
+"""
+
+LAGGED_PLAYER_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT player_id, fixture_id, gameweek,
+       {", ".join(f"avg(CAST({s} AS DOUBLE)) OVER (PARTITION BY player_id ORDER BY gameweek RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING) AS {s}_lagged_5i" for s in PLAYER_STATS)}
+FROM ds
+"""
+
+CUSTOM_ROLLING_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT player_id, fixture_id, gameweek,
+       avg(CAST(minutes AS DOUBLE)) OVER w AS minutes_rolling_previous_3i_,
+       avg(CAST(total_points AS DOUBLE)) OVER w AS total_points_rolling_previous_3i_
+FROM ds WINDOW w AS (PARTITION BY player_id ORDER BY gameweek RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+TEAM_MATCH_ROLLUP_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT team_id, gameweek, was_home, {_ROLLUP} FROM ds GROUP BY ALL
+"""
+
+TEAM_POSITION_ROLLUP_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT team_id, gameweek, was_home, element_type, {_ROLLUP} FROM ds GROUP BY ALL
+"""
+
+TEAM_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}, {_TEAM_CTES}
+SELECT * FROM tform
+"""
+
+TEAM_VENUE_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}, {_TEAM_CTES}
+SELECT * FROM tvenue
+"""
+
+TEAM_POSITION_FORM_SQL = f"""
+WITH {rs.DATASET_CTES},
+     proll AS (SELECT team_id, gameweek, was_home, element_type, {_ROLLUP} FROM ds GROUP BY ALL)
+SELECT DISTINCT team_id, element_type, gameweek,
+       {_sql_means(TEAM_STATS, f'(PARTITION BY team_id, element_type {_RANGE})', TEAM_POSITION_SUFFIX)}
+FROM proll
+"""
+
+OWN_TEAM_FORM_SQL = f"""
+WITH {rs.DATASET_CTES}, {_TEAM_CTES}
+SELECT d.player_id, d.fixture_id, d.team_id, d.gameweek, d.was_home,
+       {", ".join("f." + n for n in names(TEAM_STATS, TEAM_SUFFIX))},
+       {", ".join("v." + n for n in names(TEAM_STATS, TEAM_VENUE_SUFFIX))}
+FROM ds d LEFT JOIN tform f ON f.team_id = d.team_id AND f.gameweek = d.gameweek
+LEFT JOIN tvenue v ON v.team_id = d.team_id AND v.gameweek = d.gameweek AND v.was_home = d.was_home
+"""
+
+PLAYER_FIXTURE_DIFFICULTY_SQL = f"""
+WITH {rs.DATASET_CTES}
+SELECT player_id, fixture_id, was_home,
+       CASE WHEN was_home THEN team_h_difficulty ELSE team_a_difficulty END AS fixture_difficulty FROM ds
+"""
+
+INCREMENTAL_FEATURE_REFRESH_SQL = f"""
+WITH {rs.DATASET_CTES}, {_TEAM_CTES}
+SELECT d.player_id, d.fixture_id, d.gameweek,
+       avg(CAST(d.total_points AS DOUBLE)) OVER (PARTITION BY d.player_id ORDER BY d.gameweek
+           RANGE BETWEEN 4 PRECEDING AND CURRENT ROW) AS total_points_rolling_previous_5i_,
+       f.goals_scored_rolling_previous_5i_team_overall
+FROM ds d LEFT JOIN tform f ON f.team_id = d.team_id AND f.gameweek = d.gameweek
+"""
+
+MODEL_FEATURE_LIST_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{n}')" for i, n in enumerate(model_features())) + ") AS t(position, feature)"

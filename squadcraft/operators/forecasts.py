@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squadcraft.operators.calendar import _sides, is_upcoming
 from squadcraft.operators.dataset import history_rows
 from squadcraft.operators.snapshots import current_elements
+from squadcraft.sources import reference_sql as rs
 
 DEFAULT_HORIZON = 5
 DEFAULT_DISCOUNT = 0.9
@@ -79,11 +80,45 @@ def player_pool(forecasts: DataFrame, elements: DataFrame, horizon: int = DEFAUL
 
 
 def pool_rankings(pool: DataFrame) -> DataFrame:
-    """Rank each league's pool by points, ties to the smaller player id, overall and per position."""
-    order = [F.desc("predicted_points"), F.asc("player_id")]
+    """Rank each league's pool by points, ties to the smaller player id, overall and per position.
+
+    Points are compared at nine decimals so that equal forecasts summed in a different order
+    still tie and fall back to the player id.
+    """
+    order = [F.desc(F.round("predicted_points", 9)), F.asc("player_id")]
     return pool.select(
         "league_id", "player_id", "predicted_points",
         F.row_number().over(Window.partitionBy("league_id").orderBy(*order)).cast("bigint").alias("pool_rank"),
         F.row_number().over(Window.partitionBy("league_id", "element_type").orderBy(*order))
         .cast("bigint").alias("position_rank"),
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+STAND_IN_FORECASTS_SQL = f"""
+WITH {rs.FORECAST_CTES}
+SELECT player_id, fixture_id, player_name, gameweek, was_home, league_id, predicted_points FROM fc
+"""
+
+DISCOUNTED_FORECASTS_SQL = f"""
+WITH {rs.FORECAST_CTES},
+     b AS (SELECT league_id, min(gameweek) AS min_gw FROM fc GROUP BY league_id)
+SELECT f.player_id, f.fixture_id, f.league_id, f.gameweek, pow(0.9, f.gameweek - b.min_gw) AS weight,
+       f.predicted_points * pow(0.9, f.gameweek - b.min_gw) AS discounted_points
+FROM fc f JOIN b ON b.league_id = f.league_id WHERE f.gameweek <= b.min_gw + 4
+"""
+
+PLAYER_POOL_SQL = f"""
+WITH {rs.FORECAST_CTES}, {rs.POOL}
+SELECT league_id, player_id, player_name, predicted_points, cost, element_type, team_id FROM pool
+"""
+
+POOL_RANKINGS_SQL = f"""
+WITH {rs.FORECAST_CTES}, {rs.POOL}
+SELECT league_id, player_id, predicted_points,
+       row_number() OVER (PARTITION BY league_id ORDER BY round(predicted_points, 9) DESC, player_id) AS pool_rank,
+       row_number() OVER (PARTITION BY league_id, element_type ORDER BY round(predicted_points, 9) DESC, player_id)
+         AS position_rank
+FROM pool
+"""

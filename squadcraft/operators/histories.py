@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squadcraft.functions.text import decimal_or_null, is_decimal_text
 from squadcraft.operators.snapshots import latest_summaries
+from squadcraft.sources import reference_sql as rs
 
 # Match stats the feed sends as text; all are read as decimals on ingest.
 TEXT_STATS = [
@@ -70,3 +71,20 @@ def quarantine_unparsable_stats(summaries: DataFrame) -> DataFrame:
     # A fixture listed twice with different text would repeat a key; keep one row per key.
     return bad.dropDuplicates(["player_id", "fixture_id", "field"])
 
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+FLATTEN_HISTORIES_SQL = f"""
+WITH {rs.LAT_SU}, {rs.RAW_ENT}, {rs.HIST}
+SELECT * FROM hist
+"""
+
+QUARANTINE_UNPARSABLE_STATS_SQL = f"""
+WITH {rs.LAT_SU}, {rs.RAW_ENT},
+     stacked AS (SELECT element AS player_id, fixture AS fixture_id, unnest([
+        {", ".join(f"{{'field': '{s}', 'raw_value': {s}}}" for s in rs.TEXT_STATS)}]) AS kv FROM raw_ent)
+SELECT DISTINCT player_id, fixture_id, kv.field AS field, kv.raw_value AS raw_value FROM stacked
+WHERE kv.raw_value IS NULL OR NOT regexp_full_match(regexp_replace(kv.raw_value, '^\\s+|\\s+$', '', 'g'),
+      '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+"""

@@ -160,3 +160,93 @@ def squad_rule_audit(picks: DataFrame, elements: DataFrame) -> DataFrame:
         "entry", "event", *[F.col(c).cast("bigint").alias(c) for c in longs], "squad_cost",
         squad_ok.alias("squad_ok"), xi_ok.alias("xi_ok"),
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_LATEST_PER_EVENT = ("lp AS (SELECT * FROM picks "
+                     "QUALIFY row_number() OVER (PARTITION BY entry, event ORDER BY fetched_at DESC) = 1)")
+_LATEST_PER_ENTRY = ("le AS (SELECT * FROM picks "
+                     "QUALIFY row_number() OVER (PARTITION BY entry ORDER BY event DESC, fetched_at DESC) = 1)")
+_FREE = ("CASE WHEN entry_history.event_transfers IS NULL THEN NULL "
+         "WHEN entry_history.event_transfers = 0 THEN 2 ELSE 1 END")
+
+FLATTEN_PICKS_SQL = f"""
+WITH {_LATEST_PER_EVENT}, u AS (SELECT entry, event, league_id, active_chip, unnest(picks) AS p FROM lp)
+SELECT entry, event, p.position AS position, p.element AS element, p.multiplier AS multiplier,
+       p.is_captain AS is_captain, p.is_vice_captain AS is_vice_captain, league_id, active_chip FROM u
+"""
+
+MANAGER_STATE_SQL = f"""
+WITH {_LATEST_PER_ENTRY}
+SELECT entry, event, league_id, list_transform(picks, lambda p: p.element) AS squad_ids,
+       list_filter(picks, lambda p: coalesce(p.is_captain, false))[1].element AS captain_id,
+       list_filter(picks, lambda p: coalesce(p.is_vice_captain, false))[1].element AS vice_captain_id,
+       entry_history.bank AS bank, {_FREE} AS free_transfers
+FROM le
+"""
+
+FREE_TRANSFER_ESTIMATE_SQL = f"""
+WITH lp AS (SELECT * FROM picks WHERE entry_history IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY entry, event ORDER BY fetched_at DESC) = 1)
+SELECT entry, event, entry_history.event_transfers AS event_transfers, {_FREE} AS free_transfers FROM lp
+"""
+
+SQUAD_CHANGES_SQL = f"""
+WITH {_LATEST_PER_EVENT},
+     s AS (SELECT entry, event, list_transform(picks, lambda p: p.element) AS ids,
+                  entry_history.event_transfers AS reported_transfers,
+                  entry_history.event_transfers_cost AS reported_cost FROM lp)
+SELECT c.entry, c.event,
+       len(list_distinct(list_filter(c.ids, lambda x: NOT list_contains(p.ids, x)))) AS n_in,
+       list_sort(list_distinct(list_filter(c.ids, lambda x: NOT list_contains(p.ids, x)))) AS players_in,
+       list_sort(list_distinct(list_filter(p.ids, lambda x: NOT list_contains(c.ids, x)))) AS players_out,
+       c.reported_transfers, c.reported_cost
+FROM s c JOIN s p ON p.entry = c.entry AND p.event = c.event - 1
+"""
+
+_SLOTS = (
+    f"{_LATEST_PER_ENTRY}, "
+    "cur_el AS (SELECT * FROM elements QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1), "
+    "u AS (SELECT entry, event, entry_history, unnest(picks) AS p, unnest(range(len(picks))) AS slot FROM le), "
+    "sl AS (SELECT u.entry, u.event, u.entry_history, u.slot, p.element AS element, p.position AS position, "
+    "p.is_captain AS is_captain, p.is_vice_captain AS is_vice_captain, el.web_name, el.element_type, el.now_cost, "
+    "el.team AS club FROM u LEFT JOIN cur_el el ON el.id = p.element)"
+)
+
+SHOW_CURRENT_TEAM_SQL = f"""
+WITH {_SLOTS}
+SELECT entry,
+       row_number() OVER (PARTITION BY entry ORDER BY coalesce(element_type, 9), slot) AS display_order,
+       element,
+       CASE element_type WHEN 1 THEN 'GK' WHEN 2 THEN 'DEF' WHEN 3 THEN 'MID' WHEN 4 THEN 'FWD' ELSE '???' END
+         AS position_label,
+       coalesce(web_name, 'ID:' || CAST(element AS VARCHAR)) AS player_name,
+       coalesce(now_cost, 0) AS cost, coalesce(now_cost, 0) / 10.0 AS price, is_captain, is_vice_captain,
+       entry_history.bank AS bank, {_FREE} AS free_transfers
+FROM sl
+"""
+
+SQUAD_RULE_AUDIT_SQL = f"""
+WITH {_SLOTS},
+     clubs AS (SELECT entry, max(n) AS max_per_club FROM
+               (SELECT entry, club, count(*) AS n FROM sl WHERE club IS NOT NULL GROUP BY ALL) GROUP BY entry),
+     a AS (SELECT entry, event, count(*) AS n_picks, count(DISTINCT element) AS n_distinct,
+                  count(*) FILTER (WHERE element_type IS NULL) AS n_unknown,
+                  count(*) FILTER (WHERE element_type = 1) AS n_gk, count(*) FILTER (WHERE element_type = 2) AS n_def,
+                  count(*) FILTER (WHERE element_type = 3) AS n_mid, count(*) FILTER (WHERE element_type = 4) AS n_fwd,
+                  count(*) FILTER (WHERE coalesce(is_captain, false)) AS n_captains,
+                  coalesce(sum(now_cost), 0) AS squad_cost,
+                  count(*) FILTER (WHERE element_type = 1 AND position BETWEEN 1 AND 11) AS xi_gk,
+                  count(*) FILTER (WHERE element_type = 2 AND position BETWEEN 1 AND 11) AS xi_def,
+                  count(*) FILTER (WHERE element_type = 3 AND position BETWEEN 1 AND 11) AS xi_mid,
+                  count(*) FILTER (WHERE element_type = 4 AND position BETWEEN 1 AND 11) AS xi_fwd,
+                  count(*) FILTER (WHERE position BETWEEN 1 AND 11 AND coalesce(is_captain, false)) AS xi_captains
+           FROM sl GROUP BY entry, event)
+SELECT a.entry, a.event, n_picks, n_distinct, n_unknown, n_gk, n_def, n_mid, n_fwd, max_per_club, n_captains,
+       squad_cost,
+       (n_picks = 15 AND n_distinct = 15 AND n_unknown = 0 AND n_gk = 2 AND n_def = 5 AND n_mid = 5 AND n_fwd = 3
+        AND coalesce(max_per_club <= 3, false)) AS squad_ok,
+       (xi_gk = 1 AND xi_def >= 3 AND xi_mid >= 2 AND xi_fwd >= 1 AND xi_captains = 1) AS xi_ok
+FROM a LEFT JOIN clubs c ON c.entry = a.entry
+"""

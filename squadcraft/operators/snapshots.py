@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.functions.text import decimal_or_null
+from squadcraft.sources import reference_sql as rs
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -73,3 +74,14 @@ def current_players(elements: DataFrame) -> DataFrame:
         "league_id",
         "fetched_at",
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+CURRENT_PLAYERS_SQL = f"""
+WITH {rs.CUR_EL}
+SELECT id AS player_id, web_name AS player_name, first_name, second_name, element_type, team AS team_id,
+       team_code, now_cost, {rs.decimal("selected_by_percent")} AS selected_by_percent,
+       chance_of_playing_next_round, chance_of_playing_this_round, status, news, league_id, fetched_at
+FROM cur_el
+"""

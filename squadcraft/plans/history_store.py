@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from squadcraft.operators.histories import HISTORY_COLUMNS, explode_entries, typed_entries
 from squadcraft.operators.snapshots import latest_per_key
 from squadcraft.plans import store
+from squadcraft.sources import reference_sql as rs
 
 KEY = ["player_id", "fixture_id"]
 UPSERT_COLUMNS = HISTORY_COLUMNS + ["source_fetched_at"]
@@ -61,3 +62,14 @@ def landing_days(summaries: DataFrame) -> list:
     """Distinct landing dates, oldest first: the batches a daily ingest would have seen."""
     days = summaries.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d")
     return [r["d"] for r in days.collect()]
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+UPSERT_HISTORY_LANDINGS_SQL = f"""
+WITH lat_su AS (SELECT * FROM summaries),
+     raw_ent AS (SELECT DISTINCT doc_league, fetched_at, e.* FROM
+                 (SELECT league_id AS doc_league, fetched_at, unnest(history) AS e FROM lat_su)),
+     {rs.HIST.replace("doc_league AS league_id FROM raw_ent", "doc_league AS league_id, fetched_at AS source_fetched_at FROM raw_ent")}
+SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY player_id, fixture_id ORDER BY source_fetched_at DESC) = 1
+"""

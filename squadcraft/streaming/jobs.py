@@ -49,3 +49,21 @@ def current_player_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     return read_latest(spark, sink_dir, ["player_id"], ["fetched_at"]).select(
         "player_id", "player_name", "team_id", "now_cost", "element_type", "chance_of_playing_next_round",
         "fetched_at")
+
+
+# --- reference SQL (DuckDB): the tables the streams converge to --------------------------------
+
+STREAM_HISTORY_UPSERTS_SQL = r"""
+WITH u AS (SELECT fetched_at, unnest(history) AS e FROM summaries)
+SELECT e.element AS player_id, e.fixture AS fixture_id, e.round AS gameweek, fetched_at AS source_fetched_at,
+       e.total_points AS total_points, e.minutes AS minutes, e.bonus AS bonus,
+       CASE WHEN regexp_full_match(regexp_replace(e.expected_goals, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(regexp_replace(e.expected_goals, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS expected_goals
+FROM u QUALIFY row_number() OVER (PARTITION BY e.element, e.fixture ORDER BY fetched_at DESC) = 1
+"""
+
+STREAM_CURRENT_PLAYERS_SQL = """
+SELECT id AS player_id, web_name AS player_name, team AS team_id, now_cost, element_type,
+       chance_of_playing_next_round, fetched_at
+FROM elements QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
