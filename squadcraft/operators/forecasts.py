@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.calendar import _sides, is_upcoming
 from squadcraft.operators.dataset import history_rows
+from squadcraft.operators.ranking import row_number_within
 from squadcraft.operators.snapshots import current_elements
 from squadcraft.sources import reference_sql as rs
 
@@ -83,15 +84,14 @@ def pool_rankings(pool: DataFrame) -> DataFrame:
     """Rank each league's pool by points, ties to the smaller player id, overall and per position.
 
     Points are compared at nine decimals so that equal forecasts summed in a different order
-    still tie and fall back to the player id.
+    still tie and fall back to the player id. The numbering is range-partitioned, so a league
+    holding a large share of all players is ranked by many tasks.
     """
     order = [F.desc(F.round("predicted_points", 9)), F.asc("player_id")]
-    return pool.select(
-        "league_id", "player_id", "predicted_points",
-        F.row_number().over(Window.partitionBy("league_id").orderBy(*order)).cast("bigint").alias("pool_rank"),
-        F.row_number().over(Window.partitionBy("league_id", "element_type").orderBy(*order))
-        .cast("bigint").alias("position_rank"),
-    )
+    base = pool.select("league_id", "element_type", "player_id", "predicted_points")
+    ranked = row_number_within(base, ["league_id"], order, "pool_rank")
+    ranked = row_number_within(ranked, ["league_id", "element_type"], order, "position_rank")
+    return ranked.select("league_id", "player_id", "predicted_points", "pool_rank", "position_rank")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
