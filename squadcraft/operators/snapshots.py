@@ -76,6 +76,30 @@ def current_players(elements: DataFrame) -> DataFrame:
     )
 
 
+def price_moves(elements: DataFrame) -> DataFrame:
+    """Players whose price or club changed between their previous and latest landing.
+
+    Both landings are picked with aggregates (the latest, then the latest before it), so a
+    player landed very often is still reduced map-side.
+    """
+    cols = ["now_cost", "team", "fetched_at"]
+    latest = latest_per_key(elements.select("id", *cols), ["id"], ["fetched_at"])
+    mark = latest.select("id", F.col("fetched_at").alias("_last"))
+    earlier = elements.select("id", *cols).join(mark, "id").where(F.col("fetched_at") < F.col("_last")).drop("_last")
+    before = latest_per_key(earlier, ["id"], ["fetched_at"]).select(
+        "id", F.col("now_cost").alias("previous_cost"), F.col("team").alias("previous_team_id"),
+        F.col("fetched_at").alias("previous_fetched_at"))
+    joined = latest.join(before, "id")
+    return joined.where(
+        (F.col("now_cost") != F.col("previous_cost")) | (F.col("team") != F.col("previous_team_id"))
+    ).select(
+        F.col("id").alias("player_id"), "previous_cost", "now_cost",
+        (F.col("now_cost") - F.col("previous_cost")).alias("cost_change"), "previous_team_id",
+        F.col("team").alias("team_id"), (F.col("team") != F.col("previous_team_id")).alias("changed_club"),
+        "previous_fetched_at", "fetched_at",
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 CURRENT_PLAYERS_SQL = f"""
@@ -85,3 +109,13 @@ SELECT id AS player_id, web_name AS player_name, first_name, second_name, elemen
        chance_of_playing_next_round, chance_of_playing_this_round, status, news, league_id, fetched_at
 FROM cur_el
 """
+
+PRICE_MOVES_SQL = """
+WITH d AS (SELECT DISTINCT id, now_cost, team, fetched_at FROM elements),
+     r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM d),
+     l AS (SELECT * FROM r WHERE rn = 1), p AS (SELECT * FROM r WHERE rn = 2)
+SELECT l.id AS player_id, p.now_cost AS previous_cost, l.now_cost, l.now_cost - p.now_cost AS cost_change,
+       p.team AS previous_team_id, l.team AS team_id, l.team <> p.team AS changed_club,
+       p.fetched_at AS previous_fetched_at, l.fetched_at
+FROM l JOIN p ON p.id = l.id WHERE l.now_cost <> p.now_cost OR l.team <> p.team
+"""

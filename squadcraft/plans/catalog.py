@@ -15,6 +15,7 @@ from squadcraft.operators import (
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.snapshots import current_players as _current_players
 from squadcraft.operators.snapshots import latest_picks_per_entry
+from squadcraft.operators import snapshots as snapshot_ops
 from squadcraft.plans import history_store, incremental, jobs, store
 from squadcraft.streaming import jobs as streams
 from squadcraft.streaming.latest import land_as_files
@@ -72,6 +73,11 @@ def flatten_calendar(spark, root):
     return calendar.flatten_calendar(_league(spark, root).bootstrap)
 
 
+def fixture_ticker(spark, root):
+    lg = _league(spark, root)
+    return calendar.fixture_ticker(lg.teams, lg.fixtures)
+
+
 def normalize_fixtures(spark, root):
     out = new_run_dir(spark, "normalize_fixtures")
     store.write_version(calendar.normalize_fixtures(_league(spark, root).fixtures), f"{out}/fixtures")
@@ -90,6 +96,10 @@ def current_players(spark, root):
     return _current_players(_league(spark, root).elements)
 
 
+def price_moves(spark, root):
+    return snapshot_ops.price_moves(_league(spark, root).elements)
+
+
 def flatten_histories(spark, root):
     out = new_run_dir(spark, "flatten_histories")
     store.write_version(histories.flatten_histories(_league(spark, root).summaries), f"{out}/histories")

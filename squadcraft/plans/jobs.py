@@ -38,8 +38,15 @@ def run_ingest(league: League, out_dir: str) -> DataFrame:
 
 
 def run_training(dataset: DataFrame, model_dir: str, **params):
-    """Fit the points model on the dataset's training rows and store it."""
-    fitted = model.train_points_model(training_table(dataset), **params)
+    """Fit the points model on the dataset's training rows and store it.
+
+    The training rows are written first (beside the model) and read back, so the boosting
+    passes scan stored rows instead of re-running the feature plan, and a lost executor
+    recomputes from the stored table.
+    """
+    spark = dataset.sparkSession
+    rows_path = store.write_version(training_table(dataset), f"{model_dir}_training_rows")
+    fitted = model.train_points_model(spark.read.parquet(rows_path), **params)
     model.save_points_model(fitted, model_dir)
     return model.load_points_model(model_dir)
 
