@@ -50,7 +50,7 @@ def _check(df: DataFrame, name: str) -> DataFrame:
 def referential_audit(elements: DataFrame, teams: DataFrame, fixtures: DataFrame, summaries: DataFrame,
                       picks: DataFrame) -> DataFrame:
     """Counts of ids that do not resolve across the landed tables, one row per named check."""
-    cur = current_elements(elements).select("id", "team", "team_code")
+    cur = current_elements(elements, ["team", "team_code"]).select("id", "team", "team_code")
     ids = teams.select(F.col("id").alias("team_id"))
     codes = teams.select(F.col("code").alias("code"))
     by_id = teams.select(F.col("id").alias("id_club"), F.col("id").alias("team"))
@@ -85,7 +85,7 @@ def referential_audit(elements: DataFrame, teams: DataFrame, fixtures: DataFrame
 
 def league_counts(elements: DataFrame) -> DataFrame:
     """Distinct players and clubs per league among current player rows."""
-    return current_elements(elements).groupBy("league_id").agg(
+    return current_elements(elements, ["team", "league_id"]).groupBy("league_id").agg(
         F.count_distinct("id").alias("n_players"), F.count_distinct("team").alias("n_clubs"))
 
 

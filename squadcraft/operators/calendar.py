@@ -70,7 +70,7 @@ def fixture_sides(fixtures: DataFrame) -> DataFrame:
 
 def upcoming_player_fixtures(elements: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Current players expanded to their club's upcoming fixtures (doubles give two rows)."""
-    players = current_elements(elements).select(F.col("id").alias("player_id"), F.col("team").alias("team_id"))
+    players = current_elements(elements, ["team"]).select(F.col("id").alias("player_id"), F.col("team").alias("team_id"))
     sides = _sides(is_upcoming(fixtures)).select("fixture_id", "gameweek", "team_id", "was_home", "opponent_team", "league_id")
     return players.join(sides, "team_id").select(
         "player_id", "fixture_id", "gameweek", "team_id", "was_home", "opponent_team", "league_id",

@@ -31,7 +31,7 @@ DATASET_COLUMNS = PLAYER_COLUMNS + ENTRY_COLUMNS + CLUB_COLUMNS + FIXTURE_COLUMN
 
 def player_columns(elements: DataFrame) -> DataFrame:
     """Current players in dataset naming, with ownership read as a number."""
-    return current_elements(elements).select(
+    return current_elements(elements, [c for c in PLAYER_COLUMNS if c not in ("player_id", "player_name")] + ["web_name", "league_id"]).select(
         "chance_of_playing_next_round", "chance_of_playing_this_round", "element_type",
         "first_name", "second_name", F.col("id").alias("player_id"), "now_cost",
         decimal_or_null(F.col("selected_by_percent")).alias("selected_by_percent"),

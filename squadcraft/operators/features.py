@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadcraft.operators.rolling import PLAYER_STATS, TEAM_STATS, rolling_means, rolling_name
+from squadcraft.operators.rolling import (
+    PLAYER_STATS, TEAM_STATS, rolling_form, rolling_means, rolling_name, rolling_table,
+)
 from squadcraft.sources import reference_sql as rs
 
 PERIOD = 5
@@ -30,27 +32,20 @@ def names(stats, suffix: str, period: int = PERIOD) -> list[str]:
 
 def player_form(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Player form over both venues; one row per dataset row."""
-    return dataset.select(
-        "player_id", "fixture_id", "gameweek",
-        *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
-    )
+    return rolling_form(dataset, ["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX,
+                        keep=["player_id", "fixture_id", "gameweek"])
 
 
 def player_venue_form(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Player form split by venue; one row per dataset row."""
-    return dataset.select(
-        "player_id", "fixture_id", "gameweek", "was_home",
-        *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX),
-    )
+    return rolling_form(dataset, ["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX,
+                        keep=["player_id", "fixture_id", "gameweek", "was_home"])
 
 
 def lagged_player_form(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Leakage-free player form: the ``period`` gameweeks before the match, the match excluded."""
-    return dataset.select(
-        "player_id", "fixture_id", "gameweek",
-        *rolling_means(["player_id"], period, PLAYER_STATS, include_current=False,
-                       name=lambda s: f"{s}_lagged_{period}i"),
-    )
+    return rolling_form(dataset, ["player_id"], period, PLAYER_STATS, include_current=False,
+                        keep=["player_id", "fixture_id", "gameweek"], name=lambda s: f"{s}_lagged_{period}i")
 
 
 def _rollup(dataset: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,17 +114,18 @@ def _as_opponent(df: DataFrame, keys: dict[str, str], suffix: str) -> DataFrame:
 def feature_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Base columns plus the 52 rolling features of every player match.
 
-    Player form comes from two windows on the dataset itself (one shuffle by player); club
-    form tables are small (clubs x gameweeks), so the five left joins against them are cheap.
-    Carried extras (``fixture_id``, label and scoring inputs) ride along the windows instead
-    of being joined back.
+    Player form is windowed over per-(player, gameweek) sums, so no window ever sorts more than
+    a gameweek row per player; club form tables are small (clubs x gameweeks). Everything is
+    attached to the dataset rows by left joins on (player or club, gameweek[, venue]).
     """
     extras = ["fixture_id", "total_points", "team_h_difficulty", "team_a_difficulty",
               "chance_of_playing_next_round", "value", "selected_by_percent", "league_id"]
-    players = dataset.select(
-        *BASE_COLUMNS, *extras,
-        *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
-        *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX),
+    overall = rolling_table(dataset, ["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX)
+    venue = rolling_table(dataset, ["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX)
+    players = (
+        dataset.select(*BASE_COLUMNS, *extras)
+        .join(overall, ["player_id", "gameweek"], "left")
+        .join(venue, ["player_id", "gameweek", "was_home"], "left")
     )
     rollup = team_match_rollup(dataset)
     pos_rollup = team_position_rollup(dataset)

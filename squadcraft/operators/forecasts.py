@@ -22,7 +22,7 @@ def stand_in_forecasts(elements: DataFrame, summaries: DataFrame, fixtures: Data
     """
     means = history_rows(summaries).groupBy("player_id").agg(
         F.avg(F.col("total_points").cast("double")).alias("predicted_points"))
-    players = current_elements(elements).select(
+    players = current_elements(elements, ["web_name", "team"]).select(
         F.col("id").alias("player_id"), F.col("web_name").alias("player_name"), F.col("team").alias("team_id"))
     sides = _sides(is_upcoming(fixtures)).select("fixture_id", "gameweek", "team_id", "was_home", "league_id")
     return (
@@ -64,7 +64,7 @@ def pools(forecasts: DataFrame, elements: DataFrame, specs: DataFrame) -> DataFr
     weight = F.pow(F.col("discount"), (F.col("gameweek") - F.col("min_gw")).cast("double"))
     points = f.groupBy("league_id", *spec_cols, "player_id").agg(
         F.sum(F.coalesce(F.col("predicted_points"), F.lit(0.0)) * weight).alias("predicted_points"))
-    info = current_elements(elements).select(
+    info = current_elements(elements, ["web_name", "now_cost", "element_type", "team"]).select(
         F.col("id").alias("player_id"), F.col("web_name").alias("player_name"),
         F.col("now_cost").alias("cost"), "element_type", F.col("team").alias("team_id"))
     return points.join(info, "player_id").select(

@@ -93,7 +93,7 @@ def _latest_slots(picks: DataFrame, elements: DataFrame) -> DataFrame:
     slots = latest.select(
         "entry", "event", "entry_history", F.posexplode("picks").alias("slot", "pick"),
     ).select("entry", "event", "entry_history", "slot", "pick.*")
-    players = current_elements(elements).select(
+    players = current_elements(elements, ["web_name", "element_type", "now_cost", "team"]).select(
         F.col("id").alias("element"), "web_name", "element_type", "now_cost", F.col("team").alias("club"))
     return slots.join(players, "element", "left")
 

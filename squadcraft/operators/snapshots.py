@@ -29,8 +29,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def current_elements(elements: DataFrame) -> DataFrame:
-    """Current player rows: per id, the landing with the latest ``fetched_at``."""
+def current_elements(elements: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current player rows: per id, the landing with the latest ``fetched_at``.
+
+    Naming the ``columns`` needed keeps the scan to them: the row is carried through the
+    aggregate as one struct, which Catalyst cannot prune afterwards.
+    """
+    if columns is not None:
+        keep = ["id", *[c for c in columns if c not in ("id", "fetched_at")], "fetched_at"]
+        elements = elements.select(*keep)
     return latest_per_key(elements, ["id"], ["fetched_at"])
 
 

@@ -19,7 +19,7 @@ from squadcraft.operators import snapshots as snapshot_ops
 from squadcraft.plans import history_store, incremental, jobs, store
 from squadcraft.streaming import jobs as streams
 from squadcraft.streaming.latest import land_as_files
-from squadcraft.session import new_run_dir
+from squadcraft.session import checkpoint_root, new_run_dir
 from squadcraft.sources.landed import League
 
 # Boosting rounds used by the named training and prediction queries.
@@ -37,6 +37,12 @@ def _dataset(lg: League) -> DataFrame:
     return build_dataset(lg.elements, lg.summaries, lg.teams, lg.fixtures)
 
 
+def _shared_dataset(lg: League) -> DataFrame:
+    """The dataset for queries that read it several times, checkpointed to the shared folder."""
+    checkpoint_root(lg.spark)
+    return _dataset(lg).checkpoint()
+
+
 def _forecasts(lg: League) -> DataFrame:
     return forecasts.stand_in_forecasts(lg.elements, lg.summaries, lg.fixtures)
 
@@ -176,7 +182,7 @@ def team_position_form(spark, root):
 
 
 def own_team_form(spark, root):
-    return features.own_team_form(_dataset(_league(spark, root)))
+    return features.own_team_form(_shared_dataset(_league(spark, root)))
 
 
 def player_fixture_difficulty(spark, root):
@@ -198,7 +204,7 @@ def train_points_model(spark, root):
     """Fit, store and reload the model; score the training rows with the reloaded model."""
     lg = _league(spark, root)
     run = new_run_dir(spark, "train")
-    dataset = _dataset(lg)
+    dataset = _shared_dataset(lg)
     fitted = jobs.run_training(dataset, f"{run}/model", max_iter=QUERY_ROUNDS)
     rows = features.training_table(dataset)
     return model.predict(fitted, rows, ["player_id", "fixture_id", "total_points"])
@@ -208,7 +214,7 @@ def predict_upcoming_points(spark, root):
     """Train and store a model, then score upcoming fixtures with the stored model."""
     lg = _league(spark, root)
     run = new_run_dir(spark, "predict")
-    dataset = _dataset(lg)
+    dataset = _shared_dataset(lg)
     jobs.run_training(dataset, f"{run}/model", max_iter=QUERY_ROUNDS)
     fitted = model.load_points_model(f"{run}/model")
     stored = jobs.run_prediction(spark, fitted, dataset, lg, run)
@@ -410,7 +416,7 @@ def upsert_history_landings(spark, root):
         if i == 0:
             # A restart re-reads everything landed so far; applied landings are skipped.
             history_store.apply_landing(spark, f"{run}/history", summaries.where(day <= F.lit(d)))
-    return store.read_current(spark, f"{run}/history")
+    return history_store.current_table(spark, f"{run}/history")
 
 
 def _replay(spark, root, table):

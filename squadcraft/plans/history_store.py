@@ -2,9 +2,11 @@
 
 Each landing (a set of summary documents) is merged on (player_id, fixture_id): an entry's values
 come from the latest ``fetched_at`` document that contains it, and entries missing from a newer
-document keep their older values. The merge keeps the latest row per key, so it is idempotent and
-order-free: re-applying a batch, or applying landings late, changes nothing. The store records
-the latest applied ``fetched_at``, so a stopped run resumes after it.
+document keep their older values. Applying a landing only appends its typed entries as a new
+delta (cost grows with the landing, not with the table); the table is the latest row per key
+over all deltas, an aggregate that Spark combines map-side. Keeping the latest row makes the
+merge idempotent and order-free: re-applying a batch, or applying landings late, changes
+nothing. Each delta records the newest landing it holds, so a stopped run resumes after it.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ from squadcraft.operators.histories import HISTORY_COLUMNS, explode_entries, typ
 from squadcraft.operators.snapshots import latest_per_key
 from squadcraft.plans import store
 from squadcraft.sources import reference_sql as rs
+from squadcraft.sources.landed import SCHEMAS
 
 KEY = ["player_id", "fixture_id"]
 UPSERT_COLUMNS = HISTORY_COLUMNS + ["source_fetched_at"]
+MARK_FILE = "_LATEST_LANDING"
 
 
 def landing_entries(summaries: DataFrame) -> DataFrame:
@@ -28,34 +32,41 @@ def landing_entries(summaries: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("fetched_at", "source_fetched_at").select(*UPSERT_COLUMNS)
 
 
-def merge(current: DataFrame | None, entries: DataFrame) -> DataFrame:
-    """Latest row per key over the stored table and the new entries (map-side combined)."""
-    both = entries if current is None else current.select(*UPSERT_COLUMNS).unionByName(entries)
-    return latest_per_key(both, KEY, ["source_fetched_at"])
+def _deltas(spark: SparkSession, store_dir: str) -> list[str]:
+    return [f"{store_dir}/{d}" for d in store.list_dirs(spark, store_dir)
+            if d.startswith("v=") and store.exists(spark, f"{store_dir}/{d}/{MARK_FILE}")]
 
 
-def applied_until(spark: SparkSession, store_dir: str):
-    """The latest applied landing time, or None for an empty store."""
-    path = store.current_version(spark, store_dir)
-    if path is None:
-        return None
-    return spark.read.parquet(path).agg(F.max("source_fetched_at")).first()[0]
+def applied_until(spark: SparkSession, store_dir: str) -> int | None:
+    """The newest applied landing time (microseconds since the epoch), or None for an empty store."""
+    marks = [store.read_text(spark, f"{d}/{MARK_FILE}") for d in _deltas(spark, store_dir)]
+    marks = [int(m) for m in marks if m.strip()]
+    return max(marks) if marks else None
+
+
+def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The upserted history: latest row per (player, fixture) over every applied delta."""
+    deltas = _deltas(spark, store_dir)
+    if not deltas:
+        return landing_entries(spark.createDataFrame([], SCHEMAS["summaries"]))
+    return latest_per_key(spark.read.parquet(*deltas), KEY, ["source_fetched_at"])
 
 
 def apply_landing(spark: SparkSession, store_dir: str, summaries: DataFrame, skip_applied: bool = True) -> str:
-    """Merge one batch of landed summary documents into the stored table; returns the new version.
+    """Append one batch of landed summary documents as a delta; returns its path.
 
-    With ``skip_applied`` documents at or before the stored watermark are skipped, which is how a
-    restarted run resumes; merging them anyway would change nothing.
+    With ``skip_applied`` documents at or before the newest applied landing are skipped, which is
+    how a restarted run resumes; applying them anyway would change nothing.
     """
-    current_path = store.current_version(spark, store_dir)
-    current = spark.read.parquet(current_path) if current_path else None
     batch = summaries
-    if skip_applied and current is not None:
-        mark = current.agg(F.max("source_fetched_at").alias("mark"))
-        batch = summaries.join(mark, summaries["fetched_at"] > F.col("mark")).drop("mark")
-    merged = merge(current, landing_entries(batch))
-    return store.write_version(merged, store_dir)
+    mark = applied_until(spark, store_dir) if skip_applied else None
+    if mark is not None:
+        batch = summaries.where(F.unix_micros("fetched_at") > F.lit(mark))
+    path = f"{store_dir}/{store.new_version_name()}"
+    landing_entries(batch).write.mode("errorifexists").parquet(path)
+    newest = spark.read.parquet(path).agg(F.max(F.unix_micros("source_fetched_at"))).first()[0]
+    store.touch(spark, f"{path}/{MARK_FILE}", "" if newest is None else str(newest))
+    return path
 
 
 def landing_days(summaries: DataFrame) -> list:
