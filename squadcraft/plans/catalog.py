@@ -416,6 +416,7 @@ def upsert_history_landings(spark, root):
         if i == 0:
             # A restart re-reads everything landed so far; applied landings are skipped.
             history_store.apply_landing(spark, f"{run}/history", summaries.where(day <= F.lit(d)))
+    history_store.compact(spark, f"{run}/history")
     return history_store.current_table(spark, f"{run}/history")
 
 

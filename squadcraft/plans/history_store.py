@@ -32,9 +32,36 @@ def landing_entries(summaries: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("fetched_at", "source_fetched_at").select(*UPSERT_COLUMNS)
 
 
+FOLD_FILE = "_FOLDED"
+
+
 def _deltas(spark: SparkSession, store_dir: str) -> list[str]:
-    return [f"{store_dir}/{d}" for d in store.list_dirs(spark, store_dir)
+    """Complete deltas that no later compaction has folded in."""
+    done = [d for d in store.list_dirs(spark, store_dir)
             if d.startswith("v=") and store.exists(spark, f"{store_dir}/{d}/{MARK_FILE}")]
+    folded = set()
+    for d in done:
+        if store.exists(spark, f"{store_dir}/{d}/{FOLD_FILE}"):
+            folded |= set(store.read_text(spark, f"{store_dir}/{d}/{FOLD_FILE}").split())
+    return [f"{store_dir}/{d}" for d in done if d not in folded]
+
+
+def compact(spark: SparkSession, store_dir: str) -> str | None:
+    """Fold every live delta into one new version holding the latest row per key.
+
+    The folded deltas stay on disk (nothing is deleted) but are skipped by readers once the
+    compacted version is complete; a compaction stopped half-way leaves the old deltas in use.
+    """
+    live = _deltas(spark, store_dir)
+    if len(live) < 2:
+        return None
+    names = [d.rsplit("/", 1)[1] for d in live]
+    mark = applied_until(spark, store_dir)
+    path = f"{store_dir}/{store.new_version_name()}"
+    current_table(spark, store_dir).write.mode("errorifexists").parquet(path)
+    store.touch(spark, f"{path}/{FOLD_FILE}", "\n".join(names))
+    store.touch(spark, f"{path}/{MARK_FILE}", "" if mark is None else str(mark))
+    return path
 
 
 def applied_until(spark: SparkSession, store_dir: str) -> int | None:
