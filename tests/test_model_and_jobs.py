@@ -35,7 +35,8 @@ def test_training_laws(spark, league):
     ).first()
     assert stats.bad == 0
     assert stats.mse < stats.mean_mse
-    assert stats.drift == 0.0
+    # Two fits agree up to the order in which Spark sums partition statistics.
+    assert stats.drift <= 1e-9
 
 
 def test_scoring_rows_and_alignment(spark, league):
@@ -57,6 +58,9 @@ def test_resumed_run_equals_uninterrupted(spark, league):
     key = ["request_id", "kind"]
     a = straight.select(*key, "status", "total_predicted_points").orderBy(*key).collect()
     b = resumed.select(*key, "status", "total_predicted_points").orderBy(*key).collect()
-    assert a == b
+    assert [tuple(r)[:3] for r in a] == [tuple(r)[:3] for r in b]
+    # Each run fits its own model; values agree up to the order of distributed float sums.
+    for x, y in zip(a, b):
+        assert (x[3] is None and y[3] is None) or x[3] == pytest.approx(y[3], rel=1e-9, abs=1e-9)
     again = jobs.weekly_run(league, f"{folder}/b", max_iter=3)
     assert again.count() == resumed.count()
