@@ -51,8 +51,13 @@ def build_dataset(elements: DataFrame, summaries: DataFrame, teams: DataFrame, f
     ⋈ finished fixtures on fixture id. The club and fixture tables are dimension-sized, so
     AQE turns those joins into broadcasts once it has measured them.
     """
+    return dataset_from_history(elements, history_rows(summaries), teams, fixtures)
+
+
+def dataset_from_history(elements: DataFrame, history: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The dataset from already flattened, typed history rows (for example a stored table)."""
     players = player_columns(elements)
-    entries = history_rows(summaries).select(*ENTRY_COLUMNS, "player_id")
+    entries = history.select(*ENTRY_COLUMNS, "player_id")
     clubs = teams.select(
         F.col("code").alias("team_code"), F.col("id").alias("team_id"),
         F.col("name").alias("team_name"), F.col("short_name").alias("team_name_short"),

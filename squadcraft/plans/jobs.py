@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadcraft.operators import calendar, histories, model, requests, selection
-from squadcraft.operators.dataset import build_dataset
+from squadcraft.operators.dataset import dataset_from_history
 from squadcraft.operators.features import training_table
 from squadcraft.operators.snapshots import current_players
 from squadcraft.plans import store
@@ -28,11 +28,13 @@ def run_ingest(league: League, out_dir: str) -> DataFrame:
     a new version of the player-match dataset; return the stored dataset."""
     spark = league.spark
     store.write_version(current_players(league.elements), f"{out_dir}/players")
-    store.write_version(histories.flatten_histories(league.summaries), f"{out_dir}/histories")
+    history_path = store.write_version(histories.flatten_histories(league.summaries), f"{out_dir}/histories")
     store.write_version(calendar.normalize_fixtures(league.fixtures), f"{out_dir}/fixtures")
     store.write_version(calendar.normalize_teams(league.teams), f"{out_dir}/teams")
     store.write_version(histories.quarantine_unparsable_stats(league.summaries), f"{out_dir}/quarantine")
-    dataset = build_dataset(league.elements, league.summaries, league.teams, league.fixtures)
+    # The stored histories are already the latest documents, flattened and typed.
+    stored_history = spark.read.parquet(history_path)
+    dataset = dataset_from_history(league.elements, stored_history, league.teams, league.fixtures)
     store.write_version(dataset, f"{out_dir}/dataset")
     return store.read_current(spark, f"{out_dir}/dataset")
 
