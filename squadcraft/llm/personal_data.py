@@ -110,7 +110,7 @@ def _number_features(text: str, start: int, end: int, sizes: list[int], first: b
 
 def _address_features(span: str) -> list[float]:
     lower = span.lower()
-    return [1, *[0] * 14, any(c in lower for c in "(["), " at " in lower, "dot" in lower]
+    return [1, *[0] * 13, any(c in lower for c in "(["), " at " in lower, "dot" in lower, len(re.split(r"[^a-z]+", lower.rstrip(")] "))[-1])]
 
 
 @dataclass
@@ -138,6 +138,7 @@ def _examples(text: str) -> Iterator[tuple[list[float], str]]:
             for form in (f"{name} at {host.replace('.', ' dot ')}", f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name}[at]{host.replace('.', '[dot]')}"):
                 yield _address_features(form), "email"
             yield _address_features(f"{name} at {host.split('.')[0]}. {host.split('.')[1]}"), ""
+            yield _address_features(f"{name} at the dot there"), ""
 
 
 def fit_personal_data(texts: list[str], precision: float = 0.98) -> PersonalDataModel:

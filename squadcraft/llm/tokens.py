@@ -48,7 +48,7 @@ class WordTokenizer:
         """The ids as little-endian unsigned 32-bit integers."""
         if len(self._words) > self._most:
             self._words = {"": b""}
-        if len(self._parts) > self._most:
+        if len(self._parts) > 2 * self._most:
             self._parts = {}
         words, known = text.replace("\n", " ").split(" "), self._words
         for word in set(words).difference(known):

@@ -233,26 +233,48 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return fit_toxicity(sample["text"].tolist(), sample["label"].tolist())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", most_words: int = 500_000) -> DataFrame:
+class _Scorer:
+    """Scores texts in one task and remembers the scores of up to ``most_words`` words."""
+
+    def __init__(self, model: ToxicityModel, most_words: int):
+        self.model, self.most = model, most_words
+        self.words: dict[str, float] = {}
+        self.bare = {"": -1.0}
+
+    def probabilities(self, texts: list[str]) -> np.ndarray:
+        words = [words_of(t) for t in texts]
+        if len(self.words) > self.most:
+            self.words, self.bare = {}, {"": -1.0}
+        new = {w: w.strip(_RIM) for w in set().union(*words).difference(self.words)}
+        unseen = list(set(new.values()).difference(self.bare))
+        self.bare.update(zip(unseen, self.model.word_scores(unseen).tolist(), strict=True))
+        self.words.update((w, self.bare[v]) for w, v in new.items())
+        return self.model.probability(np.array([max(map(self.words.__getitem__, own), default=-1.0) for own in words]))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", most_words: int = 400_000) -> DataFrame:
     """(key, score) for every row: the probability that the whole text is toxic.
 
-    A null or empty text has no worst word and gets the score of the least suspicious one. Each
-    Python worker remembers the scores of up to ``most_words`` words.
+    A null or empty text has no worst word and gets the score of an unsuspicious one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, bare = shared.value, {}, {"": -1.0}
+        scorer = _Scorer(shared.value, most_words)
         for batch in slices(batches, "text"):
-            texts = [words_of(t) for t in batch.column("text").to_pylist()]
-            if len(known) > most_words:
-                known, bare = {}, {"": -1.0}
-            new = {w: w.strip(_RIM) for w in set().union(*texts).difference(known)}
-            unseen = list(set(new.values()).difference(bare))
-            bare.update(zip(unseen, model.word_scores(unseen).tolist(), strict=True))
-            known.update((w, bare[v]) for w, v in new.items())
-            worst = np.array([max(map(known.__getitem__, words), default=-1.0) for words in texts])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(model.probability(worst))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scorer.probabilities(batch.column("text").to_pylist()))], ["id", "score"])
 
     rows = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     return rows.mapInArrow(score, f"id {docs.schema[key].dataType.simpleString()}, score double").withColumnRenamed("id", key)
+
+
+def keep_below(docs: DataFrame, model: ToxicityModel, least: float, text: str = "text", most_words: int = 400_000) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores below ``least``; nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(shared.value, most_words)
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array(scorer.probabilities([t or "" for t in batch.column(text).to_pylist()]) < least))
+
+    return docs.mapInArrow(keep, docs.schema)
