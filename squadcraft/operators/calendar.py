@@ -121,19 +121,20 @@ def flatten_calendar(bootstrap: DataFrame) -> DataFrame:
     )
 
 
-def fixture_ticker(teams: DataFrame, fixtures: DataFrame, horizon: int = 5) -> DataFrame:
+def fixture_ticker(teams: DataFrame, fixtures: DataFrame, horizon: int = 5, last_gameweek: int = 38) -> DataFrame:
     """Each club's run of fixtures over the league's next ``horizon`` gameweeks.
 
     The window starts at the league's next gameweek (its first upcoming gameweek) and spans
-    ``horizon`` gameweek numbers. Per club: matches scheduled, blank and double gameweeks, and
+    ``horizon`` gameweek numbers, ending with the season's last. Per club: matches scheduled, blank and double gameweeks, and
     the mean difficulty the club faces (null without a match). Planners read it to time
     transfers around easy or busy runs.
     """
+    to_gameweek = F.greatest("next_gameweek", F.least(F.col("next_gameweek") + F.lit(horizon - 1), F.lit(last_gameweek)))
     start = next_gameweek(fixtures)
     clubs = teams.select(F.col("id").alias("team_id"), "league_id").join(start, "league_id")
     weeks = clubs.select(
         "team_id", "league_id", "next_gameweek",
-        F.explode(F.sequence(F.col("next_gameweek"), F.col("next_gameweek") + F.lit(horizon - 1))).alias("gameweek"))
+        F.explode(F.sequence(F.col("next_gameweek"), to_gameweek)).alias("gameweek"))
     sides = _sides(is_upcoming(fixtures)).select("team_id", "gameweek", "fixture_difficulty")
     per_week = weeks.join(sides, ["team_id", "gameweek"], "left").groupBy(
         "team_id", "league_id", "next_gameweek", "gameweek").agg(
@@ -144,7 +145,7 @@ def fixture_ticker(teams: DataFrame, fixtures: DataFrame, horizon: int = 5) -> D
         F.count_if(F.col("n") > 1).cast("bigint").alias("n_double"),
         (F.sum("difficulty") / F.sum("n")).alias("mean_difficulty"),
     ).select(F.col("team_id"), "league_id", F.col("next_gameweek").alias("from_gameweek"),
-             (F.col("next_gameweek") + F.lit(horizon - 1)).alias("to_gameweek"),
+             to_gameweek.alias("to_gameweek"),
              "n_fixtures", "n_blank", "n_double", "mean_difficulty")
 
 
@@ -211,11 +212,11 @@ WITH upc AS (SELECT * FROM fixtures WHERE NOT finished AND event IS NOT NULL),
      nxt AS (SELECT league_id, min(event) AS g0 FROM upc GROUP BY league_id),
      sides AS (SELECT team_h AS team_id, event AS gameweek, team_h_difficulty AS d FROM upc
                UNION ALL SELECT team_a, event, team_a_difficulty FROM upc),
-     weeks AS (SELECT t.id AS team_id, t.league_id, n.g0, unnest(range(n.g0, n.g0 + 5)) AS gameweek
+     weeks AS (SELECT t.id AS team_id, t.league_id, n.g0, unnest(range(n.g0, greatest(n.g0, least(n.g0 + 4, 38)) + 1)) AS gameweek
                FROM teams t JOIN nxt n ON n.league_id = t.league_id),
      per AS (SELECT w.team_id, w.league_id, w.g0, w.gameweek, count(s.d) AS n, sum(s.d) AS d
              FROM weeks w LEFT JOIN sides s ON s.team_id = w.team_id AND s.gameweek = w.gameweek GROUP BY ALL)
-SELECT team_id, league_id, g0 AS from_gameweek, g0 + 4 AS to_gameweek, sum(n) AS n_fixtures,
+SELECT team_id, league_id, g0 AS from_gameweek, greatest(g0, least(g0 + 4, 38)) AS to_gameweek, sum(n) AS n_fixtures,
        count(*) FILTER (WHERE n = 0) AS n_blank, count(*) FILTER (WHERE n > 1) AS n_double,
        sum(d) / sum(n) AS mean_difficulty
 FROM per GROUP BY team_id, league_id, g0

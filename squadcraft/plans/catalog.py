@@ -18,12 +18,9 @@ from squadcraft.operators.snapshots import latest_picks_per_entry
 from squadcraft.operators import snapshots as snapshot_ops
 from squadcraft.plans import history_store, incremental, jobs, store
 from squadcraft.streaming import jobs as streams
-from squadcraft.streaming.latest import land_as_files
 from squadcraft.session import checkpoint_root, new_run_dir
 from squadcraft.sources.landed import League
 
-# Boosting rounds used by the named training and prediction queries.
-QUERY_ROUNDS = 30
 # Budgets and horizons of the what-if grid.
 SWEEP_BUDGETS = (900, 1000, 1100)
 SWEEP_HORIZONS = (1, 5, 8)
@@ -193,11 +190,27 @@ def model_feature_list(spark, root):
     """The stored feature order, read from a model fitted on the folder's training rows."""
     lg = _league(spark, root)
     run = new_run_dir(spark, "feature_list")
-    fitted = jobs.run_training(_dataset(lg), f"{run}/model", max_iter=2)
+    fitted = jobs.run_training(_dataset(lg), f"{run}/model")
     names = model.stored_feature_names(fitted)
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position BIGINT, feature STRING")
 
 
+def feature_table(spark, root):
+    """Every player match with its 52 rolling features: player, venue, own club and opponent form."""
+    return features.feature_table(_shared_dataset(_league(spark, root)))
+
+
+def training_table(spark, root):
+    """The rows the points model is trained on: ids, label and the 58 features."""
+    return features.training_table(_shared_dataset(_league(spark, root)))
+
+
+def scoring_frame(spark, root):
+    """One row per current player and upcoming fixture with the features the model scores."""
+    lg = _league(spark, root)
+    return model.scoring_frame(_shared_dataset(lg), lg.elements, lg.fixtures)
+
+
 # --- model ----------------------------------------------------------------------------------
 
 def train_points_model(spark, root):
@@ -205,7 +218,7 @@ def train_points_model(spark, root):
     lg = _league(spark, root)
     run = new_run_dir(spark, "train")
     dataset = _shared_dataset(lg)
-    fitted = jobs.run_training(dataset, f"{run}/model", max_iter=QUERY_ROUNDS)
+    fitted = jobs.run_training(dataset, f"{run}/model")
     rows = features.training_table(dataset)
     return model.predict(fitted, rows, ["player_id", "fixture_id", "total_points"])
 
@@ -215,7 +228,7 @@ def predict_upcoming_points(spark, root):
     lg = _league(spark, root)
     run = new_run_dir(spark, "predict")
     dataset = _shared_dataset(lg)
-    jobs.run_training(dataset, f"{run}/model", max_iter=QUERY_ROUNDS)
+    jobs.run_training(dataset, f"{run}/model")
     fitted = model.load_points_model(f"{run}/model")
     stored = jobs.run_prediction(spark, fitted, dataset, lg, run)
     if stored is None:
@@ -289,8 +302,13 @@ def _asks(lg: League):
     return asks, rows
 
 
+def _owned(lg: League):
+    asks = requests.squad_requests(lg.scenarios, lg.picks)
+    return asks, requests.player_rows(_forecasts(lg), lg.elements, asks.where(F.col("status").isNull()))
+
+
 def transfer_budget(spark, root):
-    asks, rows = _asks(_league(spark, root))
+    asks, rows = _owned(_league(spark, root))
     return requests.transfer_budget(rows, asks)
 
 
@@ -300,7 +318,7 @@ def pool_ownership(spark, root):
 
 
 def unpriced_owned_players(spark, root):
-    asks, rows = _asks(_league(spark, root))
+    asks, rows = _owned(_league(spark, root))
     return requests.unpriced_owned_players(rows, asks)
 
 
@@ -356,7 +374,7 @@ def all_managers_transfers(spark, root):
         managers.estimated_free_transfers(F.col("entry_history.event_transfers")).alias("free_transfers"),
         F.lit(None).cast("string").alias("status"),
     )
-    rows = requests.request_pools(fc, lg.elements, asks)
+    rows = requests.player_rows(fc, lg.elements, asks)
     budgets = requests.transfer_budget(rows, asks)
     solved = selection.solve_problems(jobs.transfer_problems(asks, budgets), fc, lg.elements, ["request_id"])
     return solved.join(budgets.select("request_id", F.col("budget").alias("budget_used")), "request_id").select(
@@ -377,15 +395,17 @@ def recommended_roster(spark, root):
     lg = _league(spark, root)
     fc = _forecasts(lg)
     outcome = jobs.optimise_requests(lg.scenarios, lg.picks, fc, lg.elements)
-    asks = lg.scenarios.select("request_id", "league_id", "horizon", "discount")
-    rows = requests.request_pools(fc, lg.elements, asks)
-    return roster_table(outcome, rows)
+    checkpoint_root(spark)
+    outcome = outcome.checkpoint()
+    chosen = lg.scenarios.select("request_id", "league_id", "horizon", "discount").join(
+        outcome.select("request_id", "squad_ids"), "request_id")
+    return roster_table(outcome, requests.player_rows(fc, lg.elements, chosen, "squad_ids"))
 
 
 # --- weekly run -----------------------------------------------------------------------------
 
 def weekly_run(spark, root):
-    return jobs.weekly_run(_league(spark, root), new_run_dir(spark, "weekly"), max_iter=QUERY_ROUNDS)
+    return jobs.weekly_run(_league(spark, root), new_run_dir(spark, "weekly"))
 
 
 def resume_weekly_run(spark, root):
@@ -393,18 +413,14 @@ def resume_weekly_run(spark, root):
     lg = _league(spark, root)
     run = new_run_dir(spark, "weekly")
     try:
-        jobs.weekly_run(lg, run, stop_after="train", max_iter=QUERY_ROUNDS)
+        jobs.weekly_run(lg, run, stop_after="train")
     except jobs.StopRequested:
         pass
-    return jobs.weekly_run(lg, run, max_iter=QUERY_ROUNDS)
+    return jobs.weekly_run(lg, run)
 
 
 # --- landings: upserts, streams and incremental refresh --------------------------------------
 
-# Files a landed table is split into when it is replayed as a stream of landings.
-LANDING_FILES = 4
-
-
 def upsert_history_landings(spark, root):
     """Apply each landing day's summaries to a stored history table; stop once, then resume."""
     summaries = _league(spark, root).summaries
@@ -421,9 +437,8 @@ def upsert_history_landings(spark, root):
 
 
 def _replay(spark, root, table):
-    run = new_run_dir(spark, f"stream_{table}")
-    landing = land_as_files(_league(spark, root).table(table), f"{run}/landing", LANDING_FILES)
-    return run, landing
+    """A run folder, and the landed files of a table as a pattern a stream can watch."""
+    return new_run_dir(spark, f"stream_{table}"), f"{root}/{table}.parquet*"
 
 
 def stream_history_upserts(spark, root):

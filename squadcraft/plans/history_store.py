@@ -6,7 +6,7 @@ document keep their older values. Applying a landing only appends its typed entr
 delta (cost grows with the landing, not with the table); the table is the latest row per key
 over all deltas, an aggregate that Spark combines map-side. Keeping the latest row makes the
 merge idempotent and order-free: re-applying a batch, or applying landings late, changes
-nothing. Each delta records the newest landing it holds, so a stopped run resumes after it.
+nothing. A document whose entries the store already holds is skipped when landed again.
 """
 
 from __future__ import annotations
@@ -82,13 +82,17 @@ def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
 def apply_landing(spark: SparkSession, store_dir: str, summaries: DataFrame, skip_applied: bool = True) -> str:
     """Append one batch of landed summary documents as a delta; returns its path.
 
-    With ``skip_applied`` documents at or before the newest applied landing are skipped, which is
-    how a restarted run resumes; applying them anyway would change nothing.
+    With ``skip_applied`` the very documents (player and landing time) whose entries the store
+    already holds are skipped, which saves a restarted run their work. Every other document is
+    applied, however old, so the result does not depend on how landings are batched; applying one
+    twice changes nothing.
     """
     batch = summaries
-    mark = applied_until(spark, store_dir) if skip_applied else None
-    if mark is not None:
-        batch = summaries.where(F.unix_micros("fetched_at") > F.lit(mark))
+    live = _deltas(spark, store_dir) if skip_applied else []
+    if live:
+        applied = spark.read.parquet(*live).select(
+            F.col("player_id").alias("element"), F.col("source_fetched_at").alias("fetched_at")).distinct()
+        batch = summaries.join(applied, ["element", "fetched_at"], "left_anti").select(*summaries.columns)
     path = f"{store_dir}/{store.new_version_name()}"
     landing_entries(batch).write.mode("errorifexists").parquet(path)
     newest = spark.read.parquet(path).agg(F.max(F.unix_micros("source_fetched_at"))).first()[0]

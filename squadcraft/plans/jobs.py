@@ -92,7 +92,7 @@ def best_fresh_squads(scenarios: DataFrame, forecasts: DataFrame, elements: Data
 
 def best_transfers(scenarios: DataFrame, picks: DataFrame, forecasts: DataFrame, elements: DataFrame) -> DataFrame:
     asks = requests.squad_requests(scenarios, picks)
-    pool_rows = requests.request_pools(forecasts, elements, asks.where(F.col("status").isNull()))
+    pool_rows = requests.player_rows(forecasts, elements, asks.where(F.col("status").isNull()))
     budgets = requests.transfer_budget(pool_rows, asks)
     solved = selection.solve_problems(transfer_problems(asks, budgets), forecasts, elements, ["request_id"])
     invalid = asks.where(F.col("status").isNotNull()).select("request_id", "status")

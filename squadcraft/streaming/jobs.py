@@ -17,9 +17,18 @@ from squadcraft.streaming.latest import read_latest, run_latest
 HISTORY_KEY = ["player_id", "fixture_id"]
 
 
-def history_upserts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+def _landings(spark: SparkSession, table: str, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The landed files as a stream; all waiting files form one micro-batch unless a limit is given."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def history_upserts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Upserted history by (player, fixture): values of the latest document holding the entry."""
-    docs = spark.readStream.schema(SCHEMAS["summaries"]).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    docs = _landings(spark, "summaries", landing_dir, files_per_batch)
     entries = docs.select("fetched_at", F.inline("history")).select(
         F.col("element").alias("player_id"), F.col("fixture").alias("fixture_id"),
         F.col("round").alias("gameweek"), F.col("fetched_at").alias("source_fetched_at"),
@@ -29,18 +38,20 @@ def history_upserts(spark: SparkSession, landing_dir: str, sink_dir: str, checkp
     return read_latest(spark, sink_dir, HISTORY_KEY, ["source_fetched_at"])
 
 
-def manager_states(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+def manager_states(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Per manager, the state of the picks document of the largest event, then latest landing."""
-    docs = spark.readStream.schema(SCHEMAS["picks"]).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    docs = _landings(spark, "picks", landing_dir, files_per_batch)
     rows = docs.select("entry", "event", "fetched_at", "league_id", *state_columns())
     run_latest(rows, ["entry"], ["event", "fetched_at"], sink_dir, checkpoint_dir)
     return read_latest(spark, sink_dir, ["entry"], ["event", "fetched_at"]).select(
         "entry", "event", "league_id", "squad_ids", "captain_id", "vice_captain_id", "bank", "free_transfers")
 
 
-def current_player_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+def current_player_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                    files_per_batch: int | None = None) -> DataFrame:
     """The current player snapshot: per id, the landing with the latest ``fetched_at``."""
-    docs = spark.readStream.schema(SCHEMAS["elements"]).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    docs = _landings(spark, "elements", landing_dir, files_per_batch)
     rows = docs.select(
         F.col("id").alias("player_id"), F.col("web_name").alias("player_name"), F.col("team").alias("team_id"),
         "now_cost", "element_type", "chance_of_playing_next_round", "fetched_at",

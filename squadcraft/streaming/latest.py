@@ -1,12 +1,10 @@
 """Streaming "latest landing wins" tables.
 
-A landing stream is reduced with a stateful aggregation: per key, ``max_by`` of the payload by
-the ordering key (``fetched_at``, or event then ``fetched_at``). The state store keeps one row per
-key, so a late, older landing leaves the state unchanged, and repeated landings are harmless.
-Each micro-batch writes the keys it touched under ``<sink>/batch=<id>`` once (a batch with a
-complete output is skipped when replayed after a restart); the table is the latest row per key
-over those outputs. The checkpoint folder holds offsets and state, so a restarted query neither
-loses nor repeats landings.
+The stream keeps no state. Each micro-batch is reduced to its latest row per key (by ``fetched_at``,
+or event then ``fetched_at``) and appended under ``<sink>/batch=<id>`` once; a batch with a complete
+output is skipped when replayed after a restart. The table is the latest row per key over those
+outputs, so late and repeated landings are harmless. The checkpoint folder holds the offsets, so a
+restarted query neither loses nor repeats landings.
 """
 
 from __future__ import annotations
@@ -14,46 +12,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from squadcraft.operators.snapshots import latest_per_key
 from squadcraft.plans import store
 
 
-def land_as_files(df: DataFrame, landing_dir: str, files: int) -> str:
-    """Write landed rows as ``files`` Parquet files, the way a feed drops them in a folder.
-
-    Rows are spread by hash, so one file mixes old and new landings and the stream sees them in
-    no particular order.
-    """
-    df.repartition(files).write.mode("errorifexists").parquet(landing_dir)
-    return landing_dir
-
-
-def read_landings(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    )
-
-
 def run_latest(stream: DataFrame, keys: Sequence[str], order: Sequence[str], sink_dir: str,
                checkpoint_dir: str) -> None:
-    """Run the latest-per-key aggregation over everything available, then stop."""
-    keys = list(keys)
-    payload = [c for c in stream.columns if c not in keys]
-    order_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    latest = stream.groupBy(*keys).agg(F.max_by(F.struct(*payload), order_key).alias("_row"))
-    flat = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    """Append everything newly landed, reduced to the latest row per key in each micro-batch, then stop."""
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink_dir}/batch={batch_id:012d}"
         if _complete_attempt(spark, target) is not None:
             return
-        batch.write.mode("errorifexists").parquet(f"{target}/{store.new_version_name()}")
+        latest_per_key(batch, list(keys), list(order)).write.mode("errorifexists").parquet(f"{target}/{store.new_version_name()}")
 
     query = (
-        flat.writeStream.outputMode("update").foreachBatch(write_batch)
+        stream.writeStream.outputMode("append").foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
     query.awaitTermination()
