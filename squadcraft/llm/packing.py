@@ -1,9 +1,10 @@
 """Packing of tokenised documents into training sequences of bounded length.
 
 Documents are never cut unless they are longer than a sequence. Each piece is placed by the
-sum-of-squares rule: of all open sequences it fits into, and a new one, it takes the place after
-which the squared counts of open sequences with equal room left are smallest in total. That keeps
-the rooms varied, so that later pieces find an exact fit.
+sum-of-squares rule: of all open sequences it fits into, it takes the one after which the squared
+counts of open sequences with equal room left are smallest in total, and the tightest of equally
+good ones. That keeps the rooms varied, so that later pieces find an exact fit. A new sequence
+begins only where a piece fits into none.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ def sum_of_squares(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarr
         change[0] = 1 - 2 * left[0]
         change[left == 0] = np.iinfo(np.int64).max
         best = int(change.argmin())
-        anew = 2 * counts[room - size] + 1 if size < room else 0
-        if change[best] <= anew and left[best]:
+        if left[best]:
             number = open_[size + best].pop()
             counts[size + best] -= 1
             rest = best

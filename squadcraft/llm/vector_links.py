@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.llm.components import connected_components
@@ -117,6 +117,12 @@ def _least_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
     return root
 
 
+def _is_sound(vector: str) -> Column:
+    """Whether a vector is neither null nor zero and all its components are finite."""
+    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+
+
 def _members(classes: DataFrame, shard_size: int, overlap: int, most_sampled: int) -> DataFrame:
     """(shard, home, class, size, vector): each class in its ``overlap`` nearest shards; ``home`` marks the first."""
     spark, count = classes.sparkSession, classes.count()
@@ -148,8 +154,7 @@ def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vecto
     components have no links. Equal vectors are searched once and counted as often as they occur.
     The centres are fitted on at most ``most_sampled`` vectors; every vector is indexed and searched.
     """
-    sound = F.coalesce(F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0), F.lit(False))
-    table = stored(rows.select(F.col(key).alias("id"), F.when(sound, F.col(vector)).alias("vector")), "vectors")
+    table = stored(rows.select(F.col(key).alias("id"), F.when(_is_sound(vector), F.col(vector)).alias("vector")), "vectors")
     classes = stored(table.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("size")), "vector-classes")
     members = stored(_members(classes, shard_size, overlap, most_sampled), "shard-members")
 
@@ -191,18 +196,18 @@ def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vecto
 
 def audit_recall(rows: DataFrame, links: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", queries: int = 200) -> float:
     """Share of true links that ``links`` counts, by comparing up to ``queries`` linked or random vectors with all others."""
-    chosen = rows.where(F.col(vector).isNotNull()).orderBy(F.xxhash64(key)).select(F.col(key).alias("id"), F.col(vector).alias("vector")).limit(queries).collect()
+    chosen = (rows.where(_is_sound(vector)).orderBy(F.xxhash64(key)).select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+              .limit(queries).collect())
     if not chosen:
         return 1.0
     asked = unit_rows([r["vector"] for r in chosen])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [v for v in batch.column("vector").to_pylist() if v and None not in v and np.isfinite(v).all() and np.any(v)]
-            if vectors:
-                hits = (asked @ unit_rows(vectors).T >= least).sum(1)
+            if batch.num_rows:
+                hits = (asked @ unit_rows(batch.column("vector").to_pylist()).T >= least).sum(1)
                 yield pa.RecordBatch.from_arrays([pa.array([r["id"] for r in chosen]), pa.array(hits.astype(np.int64))], ["id", "hits"])
 
-    true = rows.select(F.col(vector).alias("vector")).mapInArrow(count, "id long, hits long").groupBy("id").agg((F.sum("hits") - 1).alias("true"))
+    true = rows.where(_is_sound(vector)).select(F.col(vector).alias("vector")).mapInArrow(count, "id long, hits long").groupBy("id").agg((F.sum("hits") - 1).alias("true"))
     both = true.join(links, F.col("id") == F.col(key)).agg(F.sum(F.least("true", "n_links")), F.sum("true")).first()
     return both[0] / both[1] if both[1] else 1.0
