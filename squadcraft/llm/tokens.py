@@ -22,7 +22,7 @@ _PLAIN = re.compile(f"[{_LETTERS}{_MARKS}0-9]*")
 class WordTokenizer:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         """``most_words``: the memory of words seen is emptied beyond this number."""
         self._whole = Tokenizer.from_file(path)
         self._merges = self._whole.model
@@ -55,7 +55,7 @@ class WordTokenizer:
         """The ids as little-endian unsigned 32-bit integers."""
         if len(self._words) > self._most:
             self._words = {"": b""}
-        if len(self._parts) > 2 * self._most:
+        if len(self._parts) > 1.5 * self._most:
             self._parts = {}
         words, known = text.replace("\n", " ").split(" "), self._words
         for word in set(words).difference(known):

@@ -252,7 +252,7 @@ class _Scorer:
         return self.model.probability(np.array([max(map(self.words.__getitem__, own), default=-1.0) for own in words]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", most_words: int = 400_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", most_words: int = 200_000) -> DataFrame:
     """(key, score) for every row: the probability that the whole text is toxic.
 
     A null or empty text has no worst word and gets the score of an unsuspicious one.
@@ -268,7 +268,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     return rows.mapInArrow(score, f"id {docs.schema[key].dataType.simpleString()}, score double").withColumnRenamed("id", key)
 
 
-def keep_below(docs: DataFrame, model: ToxicityModel, least: float, text: str = "text", most_words: int = 400_000) -> DataFrame:
+def keep_below(docs: DataFrame, model: ToxicityModel, least: float, text: str = "text", most_words: int = 200_000) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text scores below ``least``; nothing is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
