@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.llm.boosting import BoostedTrees
-from squadcraft.llm.tables import slices, text_or_empty
+from squadcraft.llm.tables import hashed_share, slices, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -168,9 +168,10 @@ def fit_personal_data(texts: list[str], precision: float = 0.98) -> PersonalData
 
 def train_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", most_texts: int = 4000) -> PersonalDataModel:
     """Fit on the texts of at most ``most_texts`` documents that hold a digit, chosen by a hash of the key."""
-    rows = docs.select(F.xxhash64(key).alias("rank"), text_or_empty(text).alias("text"))
-    ranks = rows.where(F.col("text").rlike("[0-9]{3}")).select("rank", F.substring("text", 1, 20_000).alias("text"))
-    return fit_personal_data([r["text"] for r in ranks.orderBy("rank", "text").limit(most_texts).collect()])
+    # Many texts hold no number, so more are looked at than are taken.
+    rows = hashed_share(docs, key, 3 * most_texts).select(F.xxhash64(key).alias("rank"), text_or_empty(text).alias("text"))
+    chosen = rows.where(F.col("text").rlike("[0-9]{3}")).orderBy("rank", "text").limit(most_texts)
+    return fit_personal_data([r["text"] for r in chosen.collect()])
 
 
 def added_spans(texts: list[str], known: list[list[Span]], model: PersonalDataModel) -> list[list[Span]]:

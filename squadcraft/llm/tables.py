@@ -27,6 +27,15 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def hashed_share(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """About ``most`` rows of a table, or all of a smaller one, chosen by a hash of a column.
+
+    Whoever needs an exact bound can then sort the few rows that are left.
+    """
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(column), F.lit(1 << 30)) < F.lit(round(share * (1 << 30)))) if share < 1 else rows
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one piece stay near ``most_bytes``.
 

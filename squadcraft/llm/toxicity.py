@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadcraft.llm.tables import slices, text_or_empty
+from squadcraft.llm.tables import hashed_share, slices, text_or_empty
 
 #: Decay for each character that a common subsequence spans, and the most it may span.
 DECAY, SPAN = 0.6, 6
@@ -227,7 +227,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
                    most_texts: int = 4000) -> ToxicityModel:
     """Fit on at most ``most_texts`` labelled documents, chosen by a hash of the key."""
     named = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
-    chosen = named.orderBy(F.xxhash64("id"), "id", "label").limit(most_texts)
+    chosen = hashed_share(named, "id", most_texts + most_texts // 10).orderBy(F.xxhash64("id"), "id", "label").limit(most_texts)
     rows = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text")).join(F.broadcast(chosen), "id")
     sample = rows.toPandas().sort_values(["id", "text", "label"])
     return fit_toxicity(sample["text"].tolist(), sample["label"].tolist())
