@@ -62,7 +62,7 @@ def referential_audit(elements: DataFrame, teams: DataFrame, fixtures: DataFrame
         .join(ids.withColumnRenamed("team_id", "team_a").withColumn("a_ok", F.lit(True)), "team_a", "left")
         .where(F.col("h_ok").isNull() | F.col("a_ok").isNull())
     )
-    entries = latest_summaries(summaries).select(F.inline("history")).select("element", "fixture").distinct()
+    entries = latest_summaries(summaries, ["element", "fixture"]).select(F.inline("history")).distinct()
     fixture_ids = fixtures.select(F.col("id").alias("fixture"))
     known = elements.select(F.col("id").alias("element")).distinct()
     pick_rows = picks.select("entry", "event", F.explode("picks.element").alias("element")).distinct()

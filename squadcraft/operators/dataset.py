@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.functions.text import decimal_or_null
-from squadcraft.operators.histories import explode_entries, typed_entries
+from squadcraft.operators.histories import entry_fields, explode_entries, typed_entries
 from squadcraft.operators.snapshots import current_elements, latest_summaries
 from squadcraft.sources import reference_sql as rs
 
@@ -29,35 +31,41 @@ FIXTURE_COLUMNS = ["team_h", "team_a", "team_h_difficulty", "team_a_difficulty"]
 DATASET_COLUMNS = PLAYER_COLUMNS + ENTRY_COLUMNS + CLUB_COLUMNS + FIXTURE_COLUMNS + ["league_id"]
 
 
-def player_columns(elements: DataFrame) -> DataFrame:
-    """Current players in dataset naming, with ownership read as a number."""
-    return current_elements(elements, [c for c in PLAYER_COLUMNS if c not in ("player_id", "player_name")] + ["web_name", "league_id"]).select(
-        "chance_of_playing_next_round", "chance_of_playing_this_round", "element_type",
-        "first_name", "second_name", F.col("id").alias("player_id"), "now_cost",
-        decimal_or_null(F.col("selected_by_percent")).alias("selected_by_percent"),
-        "team_code", F.col("web_name").alias("player_name"), "league_id",
-    )
+def player_columns(elements: DataFrame, columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
+    """Current players in dataset naming with the ``columns`` named, and ownership read as a number."""
+    source = {"player_id": "id", "player_name": "web_name"}
+    wanted = [c for c in [*PLAYER_COLUMNS, "league_id"] if c in columns or c in ("player_id", "team_code")]
+    current = current_elements(elements, [source.get(c, c) for c in wanted])
+    return current.select(*[
+        decimal_or_null(F.col(c)).alias(c) if c == "selected_by_percent" else F.col(source.get(c, c)).alias(c)
+        for c in wanted])
 
 
-def history_rows(summaries: DataFrame) -> DataFrame:
-    """Typed history rows of each player's latest document, one per fixture."""
-    return typed_entries(explode_entries(latest_summaries(summaries))).drop("league_id")
+def history_rows(summaries: DataFrame, columns: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Typed history rows of each player's latest document, one per fixture, with the ``columns`` named."""
+    columns = list(dict.fromkeys(["player_id", "fixture_id", *columns]))
+    latest = latest_summaries(summaries, entry_fields(columns))
+    return typed_entries(explode_entries(latest, extra=()), carry=(), columns=columns)
 
 
-def build_dataset(elements: DataFrame, summaries: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+def build_dataset(elements: DataFrame, summaries: DataFrame, teams: DataFrame, fixtures: DataFrame,
+                  columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
     """One row per (player, finished fixture) of the latest history documents.
 
     Inner joins: history ⋈ current player on player id, ⋈ clubs on the player's team code,
     ⋈ finished fixtures on fixture id. The club and fixture tables are dimension-sized, so
-    AQE turns those joins into broadcasts once it has measured them.
+    AQE turns those joins into broadcasts once it has measured them. Only the match fields behind
+    the ``columns`` named are read from the documents.
     """
-    return dataset_from_history(elements, history_rows(summaries), teams, fixtures)
+    history = history_rows(summaries, [c for c in columns if c in ENTRY_COLUMNS])
+    return dataset_from_history(elements, history, teams, fixtures, columns)
 
 
-def dataset_from_history(elements: DataFrame, history: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+def dataset_from_history(elements: DataFrame, history: DataFrame, teams: DataFrame, fixtures: DataFrame,
+                         columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
     """The dataset from already flattened, typed history rows (for example a stored table)."""
-    players = player_columns(elements)
-    entries = history.select(*ENTRY_COLUMNS, "player_id")
+    players = player_columns(elements, columns)
+    entries = history.select("player_id", "fixture_id", *[c for c in columns if c in ENTRY_COLUMNS and c != "fixture_id"])
     clubs = teams.select(
         F.col("code").alias("team_code"), F.col("id").alias("team_id"),
         F.col("name").alias("team_name"), F.col("short_name").alias("team_name_short"),
@@ -68,7 +76,7 @@ def dataset_from_history(elements: DataFrame, history: DataFrame, teams: DataFra
         .join(clubs, "team_code")
         .join(finished, "fixture_id")
     )
-    return joined.select(*DATASET_COLUMNS)
+    return joined.select(*columns)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------

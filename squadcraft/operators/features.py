@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.rolling import (
-    PLAYER_STATS, TEAM_STATS, rolling_form, rolling_means, rolling_name, rolling_table,
+    PLAYER_STATS, TEAM_STATS, rolling_form, rolling_means, rolling_name,
 )
 from squadcraft.sources import reference_sql as rs
 
 PERIOD = 5
 BASE_COLUMNS = ["player_id", "team_id", "gameweek", "was_home", "element_type", "opponent_team"]
 
+EXTRA_COLUMNS = ["fixture_id", "total_points", "team_h_difficulty", "team_a_difficulty",
+                 "chance_of_playing_next_round", "value", "selected_by_percent", "league_id"]
+
+# Dataset columns that each kind of form reads; naming them keeps the scans to these fields.
+PLAYER_INPUTS = ["player_id", "fixture_id", "gameweek", "was_home", *PLAYER_STATS]
+CLUB_INPUTS = ["team_id", "gameweek", "was_home", "team_code", *TEAM_STATS]
+FEATURE_INPUTS = list(dict.fromkeys([*BASE_COLUMNS, *EXTRA_COLUMNS, *PLAYER_INPUTS, *CLUB_INPUTS]))
+
 PLAYER_SUFFIX = ""
 PLAYER_VENUE_SUFFIX = "home_away"
 TEAM_SUFFIX = "team_overall"
@@ -114,19 +122,13 @@ def _as_opponent(df: DataFrame, keys: dict[str, str], suffix: str) -> DataFrame:
 def feature_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Base columns plus the 52 rolling features of every player match.
 
-    Player form is windowed over per-(player, gameweek) sums, so no window ever sorts more than
-    a gameweek row per player; club form tables are small (clubs x gameweeks). Everything is
-    attached to the dataset rows by left joins on (player or club, gameweek[, venue]).
+    Both kinds of player form are windows over one shuffle by player. Club form tables are small
+    (clubs x gameweeks) and attached by left joins on (club, gameweek[, venue or position]).
     """
-    extras = ["fixture_id", "total_points", "team_h_difficulty", "team_a_difficulty",
-              "chance_of_playing_next_round", "value", "selected_by_percent", "league_id"]
-    overall = rolling_table(dataset, ["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX)
-    venue = rolling_table(dataset, ["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX)
-    players = (
-        dataset.select(*BASE_COLUMNS, *extras)
-        .join(overall, ["player_id", "gameweek"], "left")
-        .join(venue, ["player_id", "gameweek", "was_home"], "left")
-    )
+    players = dataset.select(
+        *BASE_COLUMNS, *EXTRA_COLUMNS,
+        *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
+        *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX))
     rollup = team_match_rollup(dataset)
     pos_rollup = team_position_rollup(dataset)
     tform = team_form(rollup, period)
@@ -148,7 +150,7 @@ def feature_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
         .join(opp_form, ["opponent_team", "gameweek"], "left")
         .join(opp_venue, ["opponent_team", "gameweek", "was_home"], "left")
         .join(opp_pos, ["opponent_team", "gameweek", "element_type"], "left")
-        .select(*BASE_COLUMNS, *extras, *rolling_feature_names(period))
+        .select(*BASE_COLUMNS, *EXTRA_COLUMNS, *rolling_feature_names(period))
     )
 
 
@@ -174,12 +176,6 @@ def model_features(period: int = PERIOD) -> list[str]:
     return ["was_home", "element_type", *rolling_feature_names(period), *EXTRA_FEATURES]
 
 
-def model_feature_list(spark) -> DataFrame:
-    """The ordered feature list as a (position, feature) table."""
-    rows = [(i + 1, n) for i, n in enumerate(model_features())]
-    return spark.createDataFrame(rows, "position BIGINT, feature STRING")
-
-
 def fixture_difficulty(was_home: str = "was_home") -> F.Column:
     """Difficulty seen by the player's side: the home rating at home, else the away rating."""
     return F.when(F.col(was_home), F.col("team_h_difficulty")).otherwise(F.col("team_a_difficulty"))
@@ -294,5 +290,25 @@ SELECT d.player_id, d.fixture_id, d.gameweek,
 FROM ds d LEFT JOIN tform f ON f.team_id = d.team_id AND f.gameweek = d.gameweek
 """
 
+_OPPONENT = {"tform": TEAM_SUFFIX, "tvenue": TEAM_VENUE_SUFFIX, "tpos": TEAM_POSITION_SUFFIX}
+FEATURE_TABLE_SQL = f"""
+WITH {rs.DATASET_CTES}, {_TEAM_CTES},
+     proll AS (SELECT team_id, gameweek, was_home, element_type, {_ROLLUP} FROM ds GROUP BY ALL),
+     tpos AS (SELECT DISTINCT team_id, element_type, gameweek,
+              {_sql_means(TEAM_STATS, f'(PARTITION BY team_id, element_type {_RANGE})', TEAM_POSITION_SUFFIX)} FROM proll)
+SELECT {", ".join("d." + c for c in [*BASE_COLUMNS, *EXTRA_COLUMNS])},
+       {_sql_means(PLAYER_STATS, f'(PARTITION BY d.player_id {_RANGE.replace("gameweek", "d.gameweek")})', PLAYER_SUFFIX).replace("CAST(", "CAST(d.")},
+       {_sql_means(PLAYER_STATS, f'(PARTITION BY d.player_id, d.was_home {_RANGE.replace("gameweek", "d.gameweek")})', PLAYER_VENUE_SUFFIX).replace("CAST(", "CAST(d.")},
+       {", ".join("own." + n for n in names(TEAM_STATS, TEAM_SUFFIX))},
+       {", ".join("own_venue." + n for n in names(TEAM_STATS, TEAM_VENUE_SUFFIX))},
+       {", ".join(f"{t}.{n} AS {n}{OPPONENT_TAG}" for t, suffix in _OPPONENT.items() for n in names(TEAM_STATS, suffix))}
+FROM ds d
+LEFT JOIN tform own ON own.team_id = d.team_id AND own.gameweek = d.gameweek
+LEFT JOIN tvenue own_venue ON own_venue.team_id = d.team_id AND own_venue.gameweek = d.gameweek AND own_venue.was_home = d.was_home
+LEFT JOIN tform ON tform.team_id = d.opponent_team AND tform.gameweek = d.gameweek
+LEFT JOIN tvenue ON tvenue.team_id = d.opponent_team AND tvenue.gameweek = d.gameweek AND tvenue.was_home <> d.was_home
+LEFT JOIN tpos ON tpos.team_id = d.opponent_team AND tpos.gameweek = d.gameweek AND tpos.element_type = d.element_type
+"""
+
 MODEL_FEATURE_LIST_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"({i + 1}, '{n}')" for i, n in enumerate(model_features())) + ") AS t(position, feature)"

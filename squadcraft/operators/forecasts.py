@@ -20,7 +20,7 @@ def stand_in_forecasts(elements: DataFrame, summaries: DataFrame, fixtures: Data
 
     Lets pool and selection jobs run and be checked without a trained model.
     """
-    means = history_rows(summaries).groupBy("player_id").agg(
+    means = history_rows(summaries, ["total_points"]).groupBy("player_id").agg(
         F.avg(F.col("total_points").cast("double")).alias("predicted_points"))
     players = current_elements(elements, ["web_name", "team"]).select(
         F.col("id").alias("player_id"), F.col("web_name").alias("player_name"), F.col("team").alias("team_id"))

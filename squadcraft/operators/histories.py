@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,16 @@ def explode_entries(summaries: DataFrame, extra: tuple[str, ...] = ("league_id",
     return summaries.select(*extra, F.inline(F.array_distinct("history")))
 
 
-def typed_entries(entries: DataFrame, carry: tuple[str, ...] = ("league_id",)) -> DataFrame:
-    """Rename and type raw history entries into the flattened history layout."""
+def entry_fields(columns: Sequence[str]) -> list[str]:
+    """The raw entry fields behind history columns; player and fixture are always among them."""
+    return list(dict.fromkeys(_RENAMES.get(c, c) for c in ("player_id", "fixture_id", *columns) if c != "league_id"))
+
+
+def typed_entries(entries: DataFrame, carry: tuple[str, ...] = ("league_id",),
+                  columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+    """Rename and type raw history entries into the flattened history layout (or some ``columns`` of it)."""
     cols = []
-    for name in HISTORY_COLUMNS:
+    for name in columns:
         if name in carry:
             cols.append(F.col(name))
         elif name in TEXT_STATS:
@@ -59,7 +67,12 @@ def flatten_histories(summaries: DataFrame) -> DataFrame:
 
 def quarantine_unparsable_stats(summaries: DataFrame) -> DataFrame:
     """Every text stat of the latest documents that cannot be read as a decimal number."""
-    entries = explode_entries(latest_summaries(summaries), extra=())
+    return unparsable_stats(latest_summaries(summaries, entry_fields(TEXT_STATS)))
+
+
+def unparsable_stats(latest: DataFrame) -> DataFrame:
+    """The unparsable text stats of documents that are already the latest of their players."""
+    entries = explode_entries(latest, extra=())
     stacked = entries.select(
         F.col("element").alias("player_id"),
         F.col("fixture").alias("fixture_id"),
@@ -72,7 +85,6 @@ def quarantine_unparsable_stats(summaries: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["player_id", "fixture_id", "field"])
 
 
-
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 FLATTEN_HISTORIES_SQL = f"""

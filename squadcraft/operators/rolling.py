@@ -41,40 +41,11 @@ def rolling_means(groups: Sequence[str], period: int, stats: Sequence[str], suff
     return [F.avg(F.col(s).cast("double")).over(w).alias(namer(s)) for s in stats]
 
 
-def rolling_table(df: DataFrame, groups: Sequence[str], period: int, stats: Sequence[str], suffix: str = "",
-                  include_current: bool = True, name=None) -> DataFrame:
-    """Rolling means per (group, gameweek), pre-aggregated before the window.
-
-    Rows are first reduced to one per (group, gameweek) holding each stat's sum and count
-    (combined map-side), so the window sorts at most one row per gameweek of a group, however
-    many rows a group has; the mean is the windowed sum over the windowed count (null when the
-    frame holds no value, exactly as ``avg`` skips nulls).
-    """
-    groups = list(groups)
-    namer = name or (lambda s: rolling_name(s, period, suffix))
-    parts = []
-    for i, s in enumerate(stats):
-        v = F.col(s).cast("double")
-        parts += [F.sum(v).alias(f"_s{i}"), F.count(v).alias(f"_c{i}")]
-    per_week = df.groupBy(*groups, "gameweek").agg(*parts)
-    w = Window.partitionBy(*groups).orderBy("gameweek")
-    w = w.rangeBetween(-(period - 1), 0) if include_current else w.rangeBetween(-period, -1)
-    means = []
-    for i, s in enumerate(stats):
-        total, n = F.sum(f"_s{i}").over(w), F.sum(f"_c{i}").over(w)
-        means.append(F.when(n > 0, total / n).alias(namer(s)))
-    return per_week.select(*groups, "gameweek", *means)
-
-
 def rolling_form(df: DataFrame, groups: Sequence[str], period: int, stats: Sequence[str], suffix: str = "",
                  keep: Sequence[str] = (), include_current: bool = True, name=None) -> DataFrame:
     """Generic grouped rolling mean: one output row per input row.
 
-    Output columns: ``keep`` (identifying columns), then one mean per stat. Every row of a
-    (group, gameweek) gets the same values, joined back from ``rolling_table``.
+    Output columns: ``keep`` (identifying columns), then one mean per stat. Each group is sorted in
+    one task, so groups must be small by nature, like one player's or one club's matches.
     """
-    groups = list(groups)
-    table = rolling_table(df, groups, period, stats, suffix, include_current, name)
-    names = [c for c in table.columns if c not in (*groups, "gameweek")]
-    carry = list(dict.fromkeys([*keep, *groups, "gameweek"]))
-    return df.select(*carry).join(table, [*groups, "gameweek"], "left").select(*keep, *names)
+    return df.select(*keep, *rolling_means(groups, period, stats, suffix, include_current, name))

@@ -41,8 +41,15 @@ def current_elements(elements: DataFrame, columns: Sequence[str] | None = None)
     return latest_per_key(elements, ["id"], ["fetched_at"])
 
 
-def latest_summaries(summaries: DataFrame) -> DataFrame:
-    """Per element, the summary document with the latest ``fetched_at``."""
+def latest_summaries(summaries: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Per element, the summary document with the latest ``fetched_at``.
+
+    Naming the match ``fields`` needed keeps the scan and the shuffle to them: entries are cut down
+    before the documents go through the aggregate.
+    """
+    if fields is not None:
+        entries = F.arrays_zip(*[F.col(f"history.{f}") for f in fields])
+        summaries = summaries.select("element", "league_id", "fetched_at", entries.alias("history"))
     return latest_per_key(summaries, ["element"], ["fetched_at"])
 
 

@@ -30,14 +30,14 @@ def _league(spark: SparkSession, root: str) -> League:
     return League(spark, root)
 
 
-def _dataset(lg: League) -> DataFrame:
-    return build_dataset(lg.elements, lg.summaries, lg.teams, lg.fixtures)
+def _dataset(lg: League, columns: list[str]) -> DataFrame:
+    return build_dataset(lg.elements, lg.summaries, lg.teams, lg.fixtures, columns)
 
 
-def _shared_dataset(lg: League) -> DataFrame:
+def _shared_dataset(lg: League, columns: list[str] = features.FEATURE_INPUTS) -> DataFrame:
     """The dataset for queries that read it several times, checkpointed to the shared folder."""
     checkpoint_root(lg.spark)
-    return _dataset(lg).checkpoint()
+    return _dataset(lg, columns).checkpoint()
 
 
 def _forecasts(lg: League) -> DataFrame:
@@ -137,60 +137,61 @@ def referential_audit(spark, root):
 # --- features -------------------------------------------------------------------------------
 
 def player_rolling_form(spark, root):
-    return features.player_form(_dataset(_league(spark, root)))
+    return features.player_form(_dataset(_league(spark, root), features.PLAYER_INPUTS))
 
 
 def player_venue_form(spark, root):
-    return features.player_venue_form(_dataset(_league(spark, root)))
+    return features.player_venue_form(_dataset(_league(spark, root), features.PLAYER_INPUTS))
 
 
 def lagged_player_form(spark, root):
-    return features.lagged_player_form(_dataset(_league(spark, root)))
+    return features.lagged_player_form(_dataset(_league(spark, root), features.PLAYER_INPUTS))
 
 
 def custom_rolling_form(spark, root):
-    ds = _dataset(_league(spark, root))
+    ds = _dataset(_league(spark, root), ["player_id", "fixture_id", "gameweek", "minutes", "total_points"])
     return rolling.rolling_form(ds, ["player_id"], 3, ["minutes", "total_points"], "",
                                 keep=["player_id", "fixture_id", "gameweek"])
 
 
 def team_match_rollup(spark, root):
-    return features.team_match_rollup(_dataset(_league(spark, root))).select(
+    return features.team_match_rollup(_dataset(_league(spark, root), features.CLUB_INPUTS)).select(
         "team_id", "gameweek", "was_home", "expected_goals", "expected_goals_conceded", "goals_scored",
         "goals_conceded", "team_code")
 
 
 def team_position_rollup(spark, root):
-    return features.team_position_rollup(_dataset(_league(spark, root))).select(
+    return features.team_position_rollup(_dataset(_league(spark, root), [*features.CLUB_INPUTS, "element_type"])).select(
         "team_id", "gameweek", "was_home", "element_type", "expected_goals", "expected_goals_conceded",
         "goals_scored", "goals_conceded", "team_code")
 
 
 def team_form(spark, root):
-    return features.team_form(features.team_match_rollup(_dataset(_league(spark, root))))
+    return features.team_form(features.team_match_rollup(_dataset(_league(spark, root), features.CLUB_INPUTS)))
 
 
 def team_venue_form(spark, root):
-    return features.team_venue_form(features.team_match_rollup(_dataset(_league(spark, root))))
+    return features.team_venue_form(features.team_match_rollup(_dataset(_league(spark, root), features.CLUB_INPUTS)))
 
 
 def team_position_form(spark, root):
-    return features.team_position_form(features.team_position_rollup(_dataset(_league(spark, root))))
+    return features.team_position_form(features.team_position_rollup(_dataset(_league(spark, root), [*features.CLUB_INPUTS, "element_type"])))
 
 
 def own_team_form(spark, root):
-    return features.own_team_form(_shared_dataset(_league(spark, root)))
+    return features.own_team_form(_shared_dataset(_league(spark, root), [*features.CLUB_INPUTS, "player_id", "fixture_id"]))
 
 
 def player_fixture_difficulty(spark, root):
-    return features.player_fixture_difficulty(_dataset(_league(spark, root)))
+    return features.player_fixture_difficulty(_dataset(
+        _league(spark, root), ["player_id", "fixture_id", "was_home", "team_h_difficulty", "team_a_difficulty"]))
 
 
 def model_feature_list(spark, root):
     """The stored feature order, read from a model fitted on the folder's training rows."""
     lg = _league(spark, root)
     run = new_run_dir(spark, "feature_list")
-    fitted = jobs.run_training(_dataset(lg), f"{run}/model")
+    fitted = jobs.run_training(_shared_dataset(lg), f"{run}/model")
     names = model.stored_feature_names(fitted)
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position BIGINT, feature STRING")
 

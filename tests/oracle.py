@@ -16,6 +16,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if type(v) is float:
+        return None if v != v else v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -40,7 +42,7 @@ def _sort_key(t):
 
 
 def rows(pdf: pd.DataFrame, cols) -> list:
-    out = [tuple(_norm(r[c]) for c in cols) for _, r in pdf.iterrows()]
+    out = list(zip(*[map(_norm, pdf[c].tolist()) for c in cols]))
     return sorted(out, key=_sort_key)
 
 
