@@ -18,7 +18,7 @@ from squadcraft.operators.snapshots import latest_picks_per_entry
 from squadcraft.operators import snapshots as snapshot_ops
 from squadcraft.plans import history_store, incremental, jobs, store
 from squadcraft.streaming import jobs as streams
-from squadcraft.session import checkpoint_root, new_run_dir
+from squadcraft.session import checkpoint_root, new_run_dir, table_dir
 from squadcraft.sources.landed import League
 
 # Budgets and horizons of the what-if grid.
@@ -116,7 +116,7 @@ def quarantine_unparsable_stats(spark, root):
 
 
 def fetch_league_data(spark, root):
-    return jobs.run_ingest(_league(spark, root), new_run_dir(spark, "ingest"))
+    return jobs.run_ingest(_league(spark, root), table_dir(spark, "ingest", root))
 
 
 def league_counts(spark, root):
@@ -218,10 +218,8 @@ def train_points_model(spark, root):
     """Fit, store and reload the model; score the training rows with the reloaded model."""
     lg = _league(spark, root)
     run = new_run_dir(spark, "train")
-    dataset = _shared_dataset(lg)
-    fitted = jobs.run_training(dataset, f"{run}/model")
-    rows = features.training_table(dataset)
-    return model.predict(fitted, rows, ["player_id", "fixture_id", "total_points"])
+    fitted = jobs.run_training(_shared_dataset(lg), f"{run}/model")
+    return model.predict(fitted, jobs.training_rows(spark, f"{run}/model"), ["player_id", "fixture_id", "total_points"])
 
 
 def predict_upcoming_points(spark, root):
@@ -463,15 +461,12 @@ def stream_current_players(spark, root):
 def incremental_feature_refresh(spark, root):
     """Build the feature table from all but the last landing day, then refresh with the rest."""
     lg = _league(spark, root)
-    run = new_run_dir(spark, "features")
+    folder = new_run_dir(spark, "features")
     day = F.to_date("fetched_at")
-    days = sorted(set(history_store.landing_days(lg.summaries)) | set(
-        r["d"] for r in lg.elements.select(day.alias("d")).distinct().collect()))
-    cutoff = lg.summaries.select("fetched_at").unionByName(lg.elements.select("fetched_at")).where(
-        day < F.lit(days[-1])).agg(F.max("fetched_at")).first()[0]
-    incremental.build(spark, f"{run}/features", lg.elements, lg.summaries, lg.teams, lg.fixtures, cutoff)
-    if cutoff is not None:
-        incremental.refresh(spark, f"{run}/features", lg.elements, lg.summaries, lg.teams, lg.fixtures, cutoff)
-    return store.read_current(spark, f"{run}/features").select(
+    last = lg.summaries.select("fetched_at").unionByName(lg.elements.select("fetched_at")).agg(F.max(day)).first()[0]
+    earlier = day < F.lit(last)
+    incremental.build(spark, folder, lg.elements.where(earlier), lg.summaries.where(earlier), lg.teams, lg.fixtures)
+    incremental.refresh(spark, folder, lg.elements, lg.summaries, lg.teams, lg.fixtures)
+    return incremental.current_features(spark, folder).select(
         "player_id", "fixture_id", "gameweek", "total_points_rolling_previous_5i_",
         "goals_scored_rolling_previous_5i_team_overall")

@@ -7,15 +7,17 @@ outputs instead of redoing or duplicating them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadcraft.operators import calendar, histories, model, requests, selection
 from squadcraft.operators.dataset import dataset_from_history
 from squadcraft.operators.features import training_table
-from squadcraft.operators.snapshots import current_players
+from squadcraft.operators.snapshots import current_elements, current_players, latest_picks_per_entry, latest_summaries
 from squadcraft.plans import store
-from squadcraft.sources.landed import League
+from squadcraft.sources.landed import League, table_path
 
 OUTCOME_COLUMNS = [
     "request_id", "kind", "status", "squad_ids", "xi_ids", "captain_id", "vice_captain_id",
@@ -23,16 +25,36 @@ OUTCOME_COLUMNS = [
 ]
 
 
+INGESTED = ("elements", "summaries", "teams", "fixtures")
+
+
+def freeze(league: League, folder: str, tables: Sequence[str] = INGESTED) -> League:
+    """Store the latest landing of every key, so that all later steps see the same input."""
+    latest = {"elements": current_elements, "summaries": latest_summaries, "picks": latest_picks_per_entry}
+    for name in tables:
+        table = league.table(name)
+        (latest[name](table) if name in latest else table).write.parquet(table_path(folder, name))
+    return League(league.spark, folder)
+
+
 def run_ingest(league: League, out_dir: str) -> DataFrame:
+    """Store the landed tables in normalised form and the dataset; see ``store_league``."""
+    return store_league(freeze(league, f"{out_dir}/landed/{store.new_version_name()}"), out_dir)
+
+
+def store_league(league: League, out_dir: str) -> DataFrame:
     """Store the normalised players, histories, fixtures and clubs, the unparsable stat text and
-    a new version of the player-match dataset; return the stored dataset."""
+    a new version of the player-match dataset; return the stored dataset.
+
+    ``league`` is frozen: it holds one summary document per player.
+    """
     spark = league.spark
     store.write_version(current_players(league.elements), f"{out_dir}/players")
-    history_path = store.write_version(histories.flatten_histories(league.summaries), f"{out_dir}/histories")
+    entries = histories.explode_entries(league.summaries)
+    history_path = store.write_version(histories.typed_entries(entries), f"{out_dir}/histories")
     store.write_version(calendar.normalize_fixtures(league.fixtures), f"{out_dir}/fixtures")
     store.write_version(calendar.normalize_teams(league.teams), f"{out_dir}/teams")
-    store.write_version(histories.quarantine_unparsable_stats(league.summaries), f"{out_dir}/quarantine")
-    # The stored histories are already the latest documents, flattened and typed.
+    store.write_version(histories.unparsable_stats(league.summaries), f"{out_dir}/quarantine")
     stored_history = spark.read.parquet(history_path)
     dataset = dataset_from_history(league.elements, stored_history, league.teams, league.fixtures)
     store.write_version(dataset, f"{out_dir}/dataset")
@@ -47,19 +69,23 @@ def run_training(dataset: DataFrame, model_dir: str, **params):
     recomputes from the stored table.
     """
     spark = dataset.sparkSession
-    rows_path = store.write_version(training_table(dataset), f"{model_dir}_training_rows")
-    fitted = model.train_points_model(spark.read.parquet(rows_path), **params)
+    store.write_version(training_table(dataset), f"{model_dir}_training_rows")
+    fitted = model.train_points_model(training_rows(spark, model_dir), **params)
     model.save_points_model(fitted, model_dir)
     return model.load_points_model(model_dir)
 
 
+def training_rows(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The stored rows that the newest model in ``model_dir`` was trained on."""
+    return store.read_current(spark, f"{model_dir}_training_rows")
+
+
 def run_prediction(spark: SparkSession, fitted, dataset: DataFrame, league: League, out_dir: str) -> DataFrame | None:
     """Score upcoming fixtures and store the predictions; nothing is written when there are none."""
-    scoring = model.scoring_frame(dataset, league.elements, league.fixtures)
-    preds = model.predict_upcoming_points(fitted, scoring)
-    if preds.isEmpty():
+    if calendar.upcoming_player_fixtures(league.elements, league.fixtures).isEmpty():
         return None
-    path = store.write_version(preds, f"{out_dir}/predictions")
+    scoring = model.scoring_frame(dataset, league.elements, league.fixtures)
+    path = store.write_version(model.predict_upcoming_points(fitted, scoring), f"{out_dir}/predictions")
     return spark.read.parquet(path)
 
 
@@ -129,7 +155,8 @@ def weekly_run(league: League, run_dir: str, stop_after: str | None = None, **tr
     """Ingest, train, predict and optimise every request; resumable from ``run_dir``.
 
     Each completed step leaves ``_steps/<name>.done``; on restart the step's stored output is
-    read instead of being recomputed. With no upcoming fixtures the run stops after predicting
+    read instead of being recomputed. All steps work on the landings that the ingest step found, also
+    when newer ones arrive before a restart. With no upcoming fixtures the run stops after predicting
     and returns no recommendations.
     """
     spark = league.spark
@@ -144,10 +171,13 @@ def weekly_run(league: League, run_dir: str, stop_after: str | None = None, **tr
             raise StopRequested(step)
 
     if done("ingest"):
+        league = League(spark, store.read_text(spark, f"{marks}/ingest.done"))
         dataset = store.read_current(spark, f"{run_dir}/dataset")
     else:
-        dataset = run_ingest(league, run_dir)
-        finish("ingest")
+        landed = f"{run_dir}/landed/{store.new_version_name()}"
+        league = freeze(league, landed, (*INGESTED, "picks", "scenarios"))
+        dataset = store_league(league, run_dir)
+        finish("ingest", landed)
 
     model_dir = f"{run_dir}/model"
     if done("train"):

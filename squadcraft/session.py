@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -60,21 +60,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/squadcraft/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``path`` when it has no remote scheme."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, for local and Hadoop file systems alike."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def table_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of the tables that ``job`` keeps for ``source``: the same one in every run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/squadcraft/{job}/{name}"

@@ -64,3 +64,13 @@ def test_resumed_run_equals_uninterrupted(spark, league):
         assert (x[3] is None and y[3] is None) or x[3] == pytest.approx(y[3], rel=1e-9, abs=1e-9)
     again = jobs.weekly_run(league, f"{folder}/b", max_iter=3)
     assert again.count() == resumed.count()
+
+
+def test_order_of_rows_does_not_change_the_model(spark):
+    # More rows than the trees use to choose their split points; the values are made up.
+    rows = spark.range(70_000).select(
+        F.col("id").alias("player_id"), F.lit(1).alias("fixture_id"), (F.xxhash64("id") % 9973 / 7.0).alias("form"))
+    rows = rows.withColumn("total_points", F.round(F.sin("form") * 5).cast("long")).cache()
+    fits = [model.train_points_model(r, features=["form"], max_iter=2) for r in (rows, rows.orderBy(F.rand(3)).repartition(5))]
+    first, second = (f.transform(rows).select("player_id", F.round("predicted_points", 9)) for f in fits)
+    assert first.exceptAll(second).count() == 0
