@@ -4,8 +4,10 @@ Vectors are dealt to the shards of their nearest cluster centres, several each,
 meet although a border runs between them. Each shard builds a sparse graph: every vector keeps
 near neighbours in different directions and a few far ones. The adjacency lists that a vector has
 in its shards are united. Then each vector searches the shards it lies in: a greedy walk from the
-medoid and its own neighbours towards it, which goes on over all vectors within range, and the matches are verified in
-double precision. ``audit_recall`` compares the outcome with a full search for a sample.
+medoid and its own neighbours towards it. Where it comes within range of another vector, it is
+compared with the whole shard in double precision, and it goes on to the shards of its matches, as
+they do to its own, until nobody has a new shard to visit. So a group is counted whole, however
+many shards it covers. ``audit_recall`` compares the outcome with a full search for a sample.
 """
 
 from __future__ import annotations
@@ -71,40 +73,44 @@ def pruned_graph(x: np.ndarray, degree: int = 16, near: int = 48, far: int = 16,
     return out
 
 
-def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, walk: int = 24) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(query, match) rows of ``x`` with cosine at least ``least``, found by walks over ``graph``.
+def meets_another(x: np.ndarray, graph: np.ndarray, least: float, walk: int = 24) -> np.ndarray:
+    """Whether each row of ``x`` comes within cosine ``least`` of another one on a walk over ``graph``.
 
-    Every query starts at the medoid and at its own place and visits the neighbours of the closest vector not yet
-    expanded, ``walk`` times at least, and then as long as that vector is within range.
+    The walk starts at the medoid and at the row's own place and visits the neighbours of the closest vector not yet
+    expanded, ``walk`` times at most. A row's list holds its nearest neighbour, so no row with a match is missed.
     """
-    medoid = int(np.argmax(x @ x.mean(0)))
-    for at in range(0, len(queries), 256):
-        rows = queries[at : at + 256]
+    medoid, met = int(np.argmax(x @ x.mean(0))), np.zeros(len(x), bool)
+    for at in range(0, len(x), 256):
+        rows = np.arange(at, min(at + 256, len(x)))
         sims = np.full((len(rows), len(x)), -2, np.float32)
-        ahead = np.full((len(rows), len(x)), -2, np.float32)
-        sims[:, medoid] = ahead[:, medoid] = x[rows] @ x[medoid]
-        sims[np.arange(len(rows)), rows] = ahead[np.arange(len(rows)), rows] = 1
-        active, step = np.arange(len(rows)), 0
-        while len(active):
+        sims[:, medoid] = x[rows] @ x[medoid]
+        met[rows] = (sims[:, medoid] >= least) & (rows != medoid)
+        sims[np.arange(len(rows)), rows] = 1
+        ahead, active = sims.copy(), np.flatnonzero(~met[rows])
+        for _ in range(walk):
             best = np.argmax(ahead[active], axis=1)
-            go = ahead[active, best] >= (least if step >= walk else -1.5)
-            active, best, step = active[go], best[go], step + 1
+            go = ahead[active, best] >= -1.5
+            active, best = active[go], best[go]
             ahead[active, best] = -2
             after = graph[best]
-            new = (after >= 0) & (sims[active[:, None], after] == -2)
-            a, k = np.nonzero(new)
+            a, k = np.nonzero((after >= 0) & (sims[active[:, None], after] == -2))
             q, v = active[a], after[a, k]
             found = np.einsum("ij,ij->i", x[rows[q]], x[v])
             sims[q, v] = ahead[q, v] = found
-        q, v = np.nonzero(sims >= least)
-        yield rows[q], v
+            met[rows[q[found >= least]]] = True
+            active = active[~met[rows[active]]]
+            if not len(active):
+                break
+    return met
 
 
 def _least_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each of n rows the least row connected to it by the pairs."""
     root = np.arange(n)
     for a, b in pairs:
-        while True:
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        while len(a):
             low = np.minimum(root[a], root[b])
             before = root.copy()
             np.minimum.at(root, root[a], low)
@@ -123,8 +129,8 @@ def _is_sound(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _members(classes: DataFrame, shard_size: int, overlap: int, most_sampled: int) -> DataFrame:
-    """(shard, home, class, size, vector): each class in its ``overlap`` nearest shards; ``home`` marks the first."""
+def _dealt(classes: DataFrame, shard_size: int, overlap: int, most_sampled: int) -> DataFrame:
+    """(shards, first, size, vector): each class with its ``overlap`` nearest shards, its home at the front."""
     spark, count = classes.sparkSession, classes.count()
     shards = max(1, round(count / shard_size))
     sample = classes.select("first", "vector").where(F.pmod(F.xxhash64("first"), F.lit(max(1, count // most_sampled))) == 0)
@@ -136,27 +142,60 @@ def _members(classes: DataFrame, shard_size: int, overlap: int, most_sampled: in
             if batch.num_rows:
                 sims = unit_rows(batch.column("vector").to_pylist()) @ centres.value.T
                 near = np.argsort(-sims, axis=1, kind="stable")[:, :overlap]
-                row = np.repeat(np.arange(len(near)), near.shape[1])
-                home = np.tile(np.arange(near.shape[1]) == 0, len(near))
-                yield pa.RecordBatch.from_arrays([pa.array(near.ravel().astype(np.int32)), pa.array(home), *(c.take(pa.array(row)) for c in batch.columns)],
-                                                 ["shard", "home", *batch.schema.names])
+                yield pa.RecordBatch.from_arrays([pa.array(list(near.astype(np.int32)), pa.list_(pa.int32())), *batch.columns], ["shards", *batch.schema.names])
 
     kind = classes.schema["vector"].dataType.simpleString()
-    return classes.select("first", "size", "vector").mapInArrow(deal, f"shard int, home boolean, first long, size long, vector {kind}")
+    return classes.select("first", "size", "vector").mapInArrow(deal, f"shards array<int>, first long, size long, vector {kind}")
+
+
+def _compare(shard: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Compare the vectors ``asked`` with all of a shard: first, links, root, shards for each vector with a match.
+
+    ``links`` counts the matches at home in the shard, so that a match met in several shards counts once.
+    ``root`` is a vector of the same component, ``shards`` are the matches' shards outside the vector's own.
+    """
+    if shard.empty or asked.empty:
+        return pd.DataFrame({"first": [], "links": [], "root": [], "shards": []})
+    names, callers = shard["first"].to_numpy(), asked["first"].to_numpy()
+    x, queries = unit_rows(shard["vector"]), unit_rows(asked["vector"])
+    lists = np.stack([*shard["shards"], *asked["shards"]])
+    places, column = np.unique(lists, return_inverse=True)
+    member = np.zeros((len(lists), len(places)), bool)
+    member[np.arange(len(lists))[:, None], column.reshape(lists.shape)] = True
+    n, reached, links = len(names), np.zeros_like(member), np.zeros(len(lists), np.int64)
+    counted = np.where(lists[:n, 0] == shard["shard"].iloc[0], shard["size"], 0).astype(float)
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(callers), 256):
+            hits = (queries[at : at + 256] @ x.T >= least) & (callers[at : at + 256, None] != names)
+            rows, met = n + at + np.flatnonzero(hits.any(1)), np.flatnonzero(hits.any(0))
+            near = hits[np.ix_(rows - n - at, met)].astype(float)
+            links[rows] = near @ counted[met]
+            reached[rows] = near @ member[met] > 0
+            reached[met] |= near.T @ member[rows] > 0
+            q, v = np.nonzero(near)
+            yield rows[q], met[v]
+
+    both = np.concatenate([names, callers])
+    root = both[_least_linked(len(both), pairs())]
+    found = np.flatnonzero(reached.any(1))
+    return pd.DataFrame({"first": both[found], "links": links[found], "root": root[found], "shards": [places[r] for r in (reached & ~member)[found]]})
 
 
 def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", shard_size: int = 2000,
-                 overlap: int = 4, most_sampled: int = 20_000) -> DataFrame:
+                 overlap: int = 4, most_sampled: int = 20_000, most_guests: int = 10_000) -> DataFrame:
     """One row per row of ``rows``: key, n_links, component_id, kept.
 
     ``n_links`` counts the other vectors found with cosine at least ``least``; ``component_id`` is the
     smallest key reachable over links. Vectors that are null, zero or hold null or non-finite
     components have no links. Equal vectors are searched once and counted as often as they occur.
     The centres are fitted on at most ``most_sampled`` vectors; every vector is indexed and searched.
+    One task compares at most about ``most_guests`` visiting vectors with a shard; more are spread over several.
     """
     table = stored(rows.select(F.col(key).alias("id"), F.when(_is_sound(vector), F.col(vector)).alias("vector")), "vectors")
     classes = stored(table.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("size")), "vector-classes")
-    members = stored(_members(classes, shard_size, overlap, most_sampled), "shard-members")
+    dealt = stored(_dealt(classes, shard_size, overlap, most_sampled), "dealt-vectors")
+    members = dealt.select(F.explode("shards").alias("shard"), "shards", "first", "size", "vector")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("first")
@@ -169,25 +208,36 @@ def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vecto
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("first")
-        names, size, home = (shard[c].to_numpy() for c in ("first", "size", "home"))
-        exact = unit_rows(shard["vector"])
+        names = shard["first"].to_numpy()
         own = [np.searchsorted(names, a).clip(max=len(names) - 1) for a in shard["after"]]
         own = [i[names[i] == a] for i, a in zip(own, shard["after"], strict=True)]
         graph = np.full((len(names), max(1, *map(len, own))), -1, np.int32)
         for row, after in enumerate(own):
             graph[row, : len(after)] = after
-        links, pairs = np.zeros(len(names), np.int64), []
-        for q, v in range_search(exact.astype(np.float32), graph, np.arange(len(names)), least - 1e-5):
-            true = (q != v) & (np.einsum("ij,ij->i", exact[q], exact[v]) >= least)
-            q, v = q[true], v[true]
-            np.add.at(links, q, size[v] * home[v])  # each match counts in its home shard only
-            pairs.append((q, v))
-        return pd.DataFrame({"first": names, "links": links, "root": names[_least_linked(len(names), iter(pairs))]})
-
-    found = stored(members.join(united, "first").groupBy("shard").applyInPandas(search, "first long, links long, root long"), "vector-links")
+        return _compare(shard, shard[meets_another(unit_rows(shard["vector"]).astype(np.float32), graph, least - 1e-5)], least)
+
+    schema = "first long, links long, root long, shards array<int>"
+    found = latest = stored(members.join(united, "first").groupBy("shard").applyInPandas(search, schema), "vector-links")
+    visited = members.select("first", "shard")
+    while True:
+        visits = latest.select("first", F.explode("shards").alias("shard")).distinct().join(visited, ["first", "shard"], "left_anti")
+        visits = stored(visits, "shard-visits")
+        if visits.isEmpty():
+            break
+        visited = visited.unionByName(visits)
+        parts = visits.groupBy("shard").agg(F.ceil(F.count("*") / most_guests).cast("long").alias("parts"))
+        guests = visits.join(parts, "shard").join(dealt, "first").select(
+            F.col("shard").alias("to"), F.pmod(F.xxhash64("first"), "parts").alias("part"), *(F.col(c).alias(c) for c in ("first", "shards", "vector")))
+        hosts = members.join(parts, "shard").select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                                                    "shards", "first", "size", "vector")
+        latest = stored(hosts.groupBy("shard", "part").cogroup(guests.groupBy("to", "part")).applyInPandas(
+            lambda shard, asked: _compare(shard, asked, least), schema), "vector-links")
+        found = found.unionByName(latest)
+
     groups = connected_components(found.where("first != root").select(F.col("first").alias("a"), F.col("root").alias("b")))
-    counts = classes.join(found.groupBy("first").agg(F.sum("links").alias("links")), "first").join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("vector").alias("same"), (F.col("links") + F.col("size") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+    links = found.groupBy("first").agg(F.sum("links").alias("links"))
+    counts = classes.join(links, "first", "left").join(groups, F.col("first") == F.col("node"), "left").select(
+        F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     counts = stored(counts, "vector-counts")
     return table.join(counts, F.col("vector") == F.col("same"), "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"),

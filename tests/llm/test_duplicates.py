@@ -103,3 +103,14 @@ def test_vector_links_match_full_search(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (900, 901, 902, 903))
     assert found[904]["component_id"] == found[5]["component_id"] and not found[904]["kept"]
     assert vector_links.audit_recall(rows, links) >= 0.9
+
+
+def test_links_of_a_group_that_covers_many_shards(spark):
+    rng = np.random.default_rng(3)
+    x = (rng.normal(size=16) + rng.normal(size=(1500, 16)) * 0.2).astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: r for r in vector_links.link_vectors(rows, shard_size=100, most_guests=300).collect()}
+    unit = vector_links.unit_rows(x)
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert true.mean() > 800
+    assert sum(abs(found[i]["n_links"] - t) for i, t in enumerate(true)) <= 0.001 * true.sum()
