@@ -155,7 +155,7 @@ def _compare(shard: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataF
     ``root`` is a vector of the same component, ``shards`` are the matches' shards outside the vector's own.
     """
     if shard.empty or asked.empty:
-        return pd.DataFrame({"first": [], "links": [], "root": [], "shards": []})
+        return pd.DataFrame(columns=["first", "links", "root", "shards"], dtype=object)
     names, callers = shard["first"].to_numpy(), asked["first"].to_numpy()
     x, queries = unit_rows(shard["vector"]), unit_rows(asked["vector"])
     lists = np.stack([*shard["shards"], *asked["shards"]])
@@ -179,7 +179,8 @@ def _compare(shard: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataF
     both = np.concatenate([names, callers])
     root = both[_least_linked(len(both), pairs())]
     found = np.flatnonzero(reached.any(1))
-    return pd.DataFrame({"first": both[found], "links": links[found], "root": root[found], "shards": [places[r] for r in (reached & ~member)[found]]})
+    onward = pd.Series([places[r] for r in (reached & ~member)[found]], dtype=object)
+    return pd.DataFrame({"first": both[found], "links": links[found], "root": root[found], "shards": onward})
 
 
 def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", shard_size: int = 2000,
