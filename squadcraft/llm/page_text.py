@@ -4,7 +4,8 @@ For every element of the page the characters per tag are computed and adjusted f
 within links lowers an element's density, plain text raises it. The densities of an element's
 children add up to its density sum, and the element with the largest sum is the core of the
 article. The density of the body sets a threshold: the core's highest ancestor that reaches it is
-the extracted subtree, so that an article in several sections comes out whole.
+extracted. So is every other subtree with as much plain text per tag as the body, with the heading
+before it; density itself grows with size and would leave out shorter sections.
 
 Elements that say themselves that they are not the article (menus, forms, adverts, comments and so
 on, by name, role or class) are left out before densities are computed.
@@ -38,6 +39,7 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     notice notices alert popup modal overlay newsletter subscribe sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb
     breadcrumbs footer comment comments commentlist respond disqus discussion replies related recommended share sharing social login signup
     search pagination pager toolbar""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
@@ -140,7 +142,8 @@ def _measure(elements: list[Element]) -> None:
         x.total = sum(c.density for c in x.children if isinstance(c, Element) and not c.aside)
 
 
-def main_element(root: Element) -> Element:
+def main_elements(root: Element) -> list[Element]:
+    """The subtrees that make up the article, in page order."""
     _rescue_titles(root)
     elements = _in_order(root)
     _measure(elements)
@@ -150,7 +153,25 @@ def main_element(root: Element) -> Element:
         if x.density >= root.density:
             best = x
         x = x.parent
-    return best
+    if best is root:
+        return [root]
+    least = _plain_share(root)
+    found, stack = [], [(root, False)]
+    while stack:
+        x, kept = stack.pop()
+        if kept:
+            found.append(x)
+            continue
+        inner = [c for c in x.children if isinstance(c, Element) and not c.aside]
+        keep = [c is best or c.chars > 0 and _plain_share(c) >= least for c in inner]
+        leads = [c.tag in HEADINGS and after for c, after in zip(inner, [*keep[1:], False], strict=True)]
+        stack += [(c, k or lead) for c, k, lead in zip(inner, keep, leads, strict=True)][::-1]
+    return found
+
+
+def _plain_share(x: Element) -> float:
+    """Characters outside links for each tag, the element's own included."""
+    return (x.chars - x.link_chars) / (x.tags + 1)
 
 
 def blocks(element: Element) -> list[str]:
@@ -170,7 +191,7 @@ def blocks(element: Element) -> list[str]:
 
 def extract_text(page: str | None) -> str:
     """The main text: blocks in page order joined by an empty line; empty for a null or empty page."""
-    return "\n\n".join(blocks(main_element(parse(page.replace("\0", " "))))) if page else ""
+    return "\n\n".join(b for x in main_elements(parse(page.replace("\0", " "))) for b in blocks(x)) if page else ""
 
 
 def extract_pages(pages: DataFrame, page: str = "html") -> DataFrame:

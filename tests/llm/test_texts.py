@@ -105,6 +105,13 @@ def test_page_text(spark):
     assert found == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("plain <text", 11), 5: ("deep", 4)}
 
 
+def test_page_text_of_sections_in_the_body():
+    part = "<p>" + "plain words " * 25 + "</p>"
+    for counts in ((3, 2), (12, 3, 3, 3)):
+        page = "<body>" + "".join(f"<section><h2>Part {i}</h2>{part * n}</section>" for i, n in enumerate(counts)) + "</body>"
+        assert page_text.extract_text(page).count("plain words") == 25 * sum(counts)
+
+
 def test_url_rules_and_templates(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.org", "/x/1", "block")], "domain string, prefix string, verdict string")
     urls = ["http://A.net/en/1?q", "http://sub.a.net/de/1", "http://xa.net/en/1", "http://internet/en", None, "no url", "http://a.net#/en/", "http://b.org/y/2", "http://net"]
