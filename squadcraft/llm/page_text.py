@@ -8,7 +8,8 @@ extracted. So is every other subtree with as much plain text per tag as the body
 before it; density itself grows with size and would leave out shorter sections.
 
 Elements that say themselves that they are not the article (menus, forms, adverts, comments and so
-on, by name, role or class) are left out before densities are computed.
+on, by name, role or class) are left out before densities are computed. Names that articles use for
+their own parts as well, such as discussion or notice, count only where most of the text is links.
 """
 
 from __future__ import annotations
@@ -35,18 +36,22 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ASIDE = frozenset("head nav footer aside form button select menu dialog svg canvas object audio video map".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
-    notice notices alert popup modal overlay newsletter subscribe sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb
-    breadcrumbs footer comment comments commentlist respond disqus discussion replies related recommended share sharing social login signup
-    search pagination pager toolbar""".split())
+ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr
+    popup modal overlay newsletter subscribe sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb
+    breadcrumbs footer comments commentlist respond disqus sharing social login signup pagination pager toolbar""".split())
+DOUBTFUL_NAMES = frozenset("notice notices alert comment discussion replies related recommended share search promotion".split())
+#: Full names that leave no doubt.
+ASIDE_PHRASES = frozenset("""comment-list comment-form comment-thread related-posts related-articles related-links share-buttons share-bar search-form
+    search-box search-bar""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "aside", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool = False):
         self.tag, self.parent, self.aside, self.children = tag, parent, aside, []
+        self.doubtful = False
 
 
 def _is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
@@ -55,7 +60,7 @@ def _is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
     in_article = any(x.tag in ("article", "main") for x in stack)
     if tag == "header":
         return not in_article
-    if tag in ("html", "body", "article", "main", "h1"):
+    if tag in ("html", "body", "article", "main", "h1") or in_article and tag in HEADINGS:
         return False
     for name, *values, hidden in _NAMING.findall(attributes):
         value = "".join(values).lower()
@@ -63,11 +68,16 @@ def _is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
             return True
         if name.lower() == "role" and value in ASIDE_ROLES:
             return True
-        if name.lower() in ("class", "id") and (not ASIDE_NAMES.isdisjoint(_WORD.findall(value)) or not in_article and "header" in value):
+        if name.lower() in ("class", "id") and (not ASIDE_NAMES.isdisjoint(_WORD.findall(value)) or not ASIDE_PHRASES.isdisjoint(value.split()) or not in_article and "header" in value):
             return True
     return False
 
 
+def _is_doubtful(tag: str, attributes: str) -> bool:
+    return tag not in HEADINGS and any(name.lower() in ("class", "id") and not DOUBTFUL_NAMES.isdisjoint(_WORD.findall("".join(values).lower()))
+                                       for name, *values, _ in _NAMING.findall(attributes))
+
+
 def parse(page: str) -> Element:
     """The page as a tree of elements and strings; unclosed and stray tags are mended as browsers do."""
     root = Element("html", None)
@@ -97,6 +107,7 @@ def parse(page: str) -> Element:
             if stack[depth].tag in BLOCKS and stack[depth].tag not in ("p", "li", "td", "th", "dt", "dd"):
                 break
         element = Element(tag, stack[-1], _is_aside(tag, m[3], stack))
+        element.doubtful = not element.aside and _is_doubtful(tag, m[3])
         stack[-1].children.append(element)
         if tag not in VOID and not m[3].endswith("/"):
             stack.append(element)
@@ -147,6 +158,11 @@ def main_elements(root: Element) -> list[Element]:
     _rescue_titles(root)
     elements = _in_order(root)
     _measure(elements)
+    if linked := [x for x in elements if x.doubtful and x.tag not in ("article", "main") and 2 * x.link_chars > x.chars]:
+        for x in linked:
+            x.aside = True
+        elements = _in_order(root)
+        _measure(elements)
     core = max(elements, key=lambda x: x.total)
     best, x = core, core
     while x.parent is not None:

@@ -112,6 +112,14 @@ def test_page_text_of_sections_in_the_body():
         assert page_text.extract_text(page).count("plain words") == 25 * sum(counts)
 
 
+def test_page_text_keeps_parts_named_like_asides():
+    text = "plain words " * 25
+    page = (f'<article><p>{text}</p><h2 id="related-work">Related work</h2><p class="notice">{text}</p><section id="discussion"><p>{text}</p></section>'
+            '<div class="related"><a href="x">Another page</a></div></article>')
+    found = page_text.extract_text(page)
+    assert found.count("plain words") == 75 and "Related work" in found and "Another page" not in found
+
+
 def test_url_rules_and_templates(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.org", "/x/1", "block")], "domain string, prefix string, verdict string")
     urls = ["http://A.net/en/1?q", "http://sub.a.net/de/1", "http://xa.net/en/1", "http://internet/en", None, "no url", "http://a.net#/en/", "http://b.org/y/2", "http://net"]
