@@ -6,10 +6,10 @@ inserted marks, doubled letters or another ending stays close to the insult. The
 turns the kernel into a few hundred features, its values for landmark words, on which a linear
 support vector machine is trained.
 
-Training takes labelled texts as bags of sentences: every sentence of a clean text is clean, and of
-a toxic text the sentences with telling words are toxic or, where there is none, the one with the
-worst word, found anew after each fit. A sentence's
-score is that of its worst word, a text's score that of its worst sentence, as a probability.
+Training takes labelled texts as bags of words: every word of a clean text is clean, and of a toxic
+text the telling words are toxic or, where there is none, its worst word, found anew after each fit.
+A text's score is that of its worst word, as a probability. An insult or threat made only of
+everyday words is not recognised.
 """
 
 from __future__ import annotations
