@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadcraft.llm import (exact_dedup, packing, page_text, personal_data, piece_codec, simhash, token_store, toxicity, url_filter,
-                            vector_links)
+from squadcraft.llm import (exact_dedup, harmonic_packing, packing, page_text, personal_data, piece_codec, simhash, token_store, toxicity,
+                            url_filter, vector_links)
 from squadcraft.session import new_run_dir
 
 #: Texts with at least this probability count as toxic.
@@ -85,3 +85,8 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     return piece_codec.encoded_digests(_read(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
+def freely_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's freely cut pieces and their places in nearly unpadded training sequences of 2048 tokens."""
+    return harmonic_packing.pack_freely(_read(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), end_id=1, room=2048)
