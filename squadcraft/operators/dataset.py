@@ -64,16 +64,22 @@ def build_dataset(elements: DataFrame, summaries: DataFrame, teams: DataFrame, f
 def dataset_from_history(elements: DataFrame, history: DataFrame, teams: DataFrame, fixtures: DataFrame,
                          columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
     """The dataset from already flattened, typed history rows (for example a stored table)."""
-    players = player_columns(elements, columns)
-    entries = history.select("player_id", "fixture_id", *[c for c in columns if c in ENTRY_COLUMNS and c != "fixture_id"])
     clubs = teams.select(
         F.col("code").alias("team_code"), F.col("id").alias("team_id"),
         F.col("name").alias("team_name"), F.col("short_name").alias("team_name_short"),
     )
-    finished = fixtures.where(F.col("finished")).select(F.col("id").alias("fixture_id"), *FIXTURE_COLUMNS)
+    return join_dataset(player_columns(elements, columns), history, clubs, fixtures.withColumnRenamed("id", "fixture_id"), columns)
+
+
+def join_dataset(players: DataFrame, history: DataFrame, clubs: DataFrame, fixtures: DataFrame,
+                 columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
+    """The dataset from normalised tables: current players, typed history rows, clubs and all fixtures."""
+    entries = history.select("player_id", "fixture_id", *[c for c in columns if c in ENTRY_COLUMNS and c != "fixture_id"])
+    owned = [c for c in [*PLAYER_COLUMNS, "league_id"] if c in columns or c in ("player_id", "team_code")]
+    finished = fixtures.where(F.col("finished")).select("fixture_id", *FIXTURE_COLUMNS)
     joined = (
-        entries.join(players, "player_id")
-        .join(clubs, "team_code")
+        entries.join(players.select(*owned), "player_id")
+        .join(clubs.select("team_code", *CLUB_COLUMNS), "team_code")
         .join(finished, "fixture_id")
     )
     return joined.select(*columns)

@@ -31,7 +31,7 @@ PLAYER_VENUE_SUFFIX = "home_away"
 TEAM_SUFFIX = "team_overall"
 TEAM_VENUE_SUFFIX = "team_home_away"
 TEAM_POSITION_SUFFIX = "team_position"
-OPPONENT_TAG = "_opp"
+OPPONENT_TAG = "_opponent"
 
 
 def names(stats, suffix: str, period: int = PERIOD) -> list[str]:

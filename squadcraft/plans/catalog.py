@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadcraft.operators import (
-    audits, calendar, features, forecasts, histories, managers, model, requests, rolling, selection,
+    audits, calendar, features, forecasts, histories, lineups, managers, model, requests, rolling, season, selection,
 )
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.snapshots import current_players as _current_players
@@ -237,6 +237,11 @@ def predict_upcoming_points(spark, root):
     return stored
 
 
+def backtest_points_model(spark, root):
+    """Forecasts of each league's last five gameweeks by a model that knows only the matches before them."""
+    return jobs.run_backtest(_shared_dataset(_league(spark, root)), new_run_dir(spark, "backtest"))
+
+
 # --- forecasts and pools ----------------------------------------------------------------------
 
 def stand_in_forecasts(spark, root):
@@ -285,6 +290,17 @@ def squad_rule_audit(spark, root):
     return managers.squad_rule_audit(lg.picks, lg.elements)
 
 
+def lineup_review(spark, root):
+    """Every manager's line-ups by the players' actual points, beside the best the same squad allowed."""
+    lg = _league(spark, root)
+    return lineups.lineup_review(lg.picks, lg.elements, lg.summaries)
+
+
+def effective_ownership(spark, root):
+    """How much of each league owns, starts and captains each player per gameweek."""
+    return lineups.effective_ownership(_league(spark, root).picks)
+
+
 # --- requests -------------------------------------------------------------------------------
 
 def parse_scenario_squads(spark, root):
@@ -381,6 +397,13 @@ def all_managers_transfers(spark, root):
         "transfers_made", "hit_cost", "budget_used")
 
 
+def season_replay(spark, root):
+    """Each league's season played through: a first squad, then the best transfers of every gameweek."""
+    lg = _league(spark, root)
+    columns = ["player_id", "fixture_id", "gameweek", "league_id", "team_id", "element_type", "total_points", "value"]
+    return season.season_replay(_shared_dataset(lg, columns), lg.fixtures)
+
+
 def optimize_squads(spark, root):
     """Every request answered with a fresh squad or the best transfers, on stand-in forecasts."""
     lg = _league(spark, root)

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadcraft.operators import calendar, histories, model, requests, selection
-from squadcraft.operators.dataset import dataset_from_history
+from squadcraft.operators import backtest, calendar, histories, model, requests, selection
+from squadcraft.operators.dataset import dataset_from_history, join_dataset
 from squadcraft.operators.features import training_table
 from squadcraft.operators.snapshots import current_elements, current_players, latest_picks_per_entry, latest_summaries
 from squadcraft.plans import store
+from squadcraft.sources.exports import read_exports
 from squadcraft.sources.landed import League, table_path
 
 OUTCOME_COLUMNS = [
@@ -61,6 +62,12 @@ def store_league(league: League, out_dir: str) -> DataFrame:
     return store.read_current(spark, f"{out_dir}/dataset")
 
 
+def dataset_from_exports(spark: SparkSession, root: str, line_breaks: bool = True) -> DataFrame:
+    """The player-match dataset from the CSV exports under ``root`` (players, histories, fixtures, clubs)."""
+    exports = read_exports(spark, root, line_breaks)
+    return join_dataset(exports["players"], exports["histories"], exports["clubs"], exports["fixtures"])
+
+
 def run_training(dataset: DataFrame, model_dir: str, **params):
     """Fit the points model on the dataset's training rows and store it.
 
@@ -80,6 +87,23 @@ def training_rows(spark: SparkSession, model_dir: str) -> DataFrame:
     return store.read_current(spark, f"{model_dir}_training_rows")
 
 
+def run_backtest(dataset: DataFrame, out_dir: str, **params) -> DataFrame:
+    """Train on all but each league's last gameweeks and forecast those; store the forecasts and an error report.
+
+    One row per held-out match, with the mean points of the training rows as the baseline to beat. The report
+    (``<out_dir>/errors``) compares the errors of both per gameweek.
+    """
+    spark = dataset.sparkSession
+    past, future = backtest.split_in_time(dataset)
+    fitted = run_training(past, f"{out_dir}/model", **params)
+    baseline = training_rows(spark, f"{out_dir}/model").agg(F.avg(model.LABEL)).first()[0]
+    forecasts = model.predict(fitted, backtest.held_out_frame(past, future), ["player_id", "fixture_id", "gameweek", "total_points"])
+    store.write_version(forecasts.withColumn("baseline_points", F.lit(baseline).cast("double")), f"{out_dir}/forecasts")
+    stored = store.read_current(spark, f"{out_dir}/forecasts")
+    store.write_version(backtest.error_report(stored), f"{out_dir}/errors")
+    return stored
+
+
 def run_prediction(spark: SparkSession, fitted, dataset: DataFrame, league: League, out_dir: str) -> DataFrame | None:
     """Score upcoming fixtures and store the predictions; nothing is written when there are none."""
     if calendar.upcoming_player_fixtures(league.elements, league.fixtures).isEmpty():
