@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import e, log
 
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 
 from squadcraft.llm.tables import slices
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A quote opens a value only straight after the equals sign; anywhere else it is a character like others.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 _NAMING = re.compile(r"\b(class|id|role|style|aria-hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|(?<=\s)(hidden)(?=[\s/]|$)", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -40,6 +42,10 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     popup modal overlay newsletter subscribe sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb
     breadcrumbs footer comments commentlist respond disqus sharing social login signup pagination pager toolbar""".split())
 DOUBTFUL_NAMES = frozenset("notice notices alert comment discussion replies related recommended share search promotion".split())
+#: Names, or first parts of them, that hold reader comments or a sidebar wherever they stand.
+FIRM_NAMES = frozenset("comments commentlist respond disqus sidebar sidebars".split())
+#: Within the article only these full names remove text; other names of the first list are doubtful there.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored promo newsletter pagination breadcrumb breadcrumbs".split())
 #: Full names that leave no doubt.
 ASIDE_PHRASES = frozenset("""comment-list comment-form comment-thread related-posts related-articles related-links share-buttons share-bar search-form
     search-box search-bar""".split())
@@ -47,51 +53,71 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "aside", "doubtful", "in_article", "firm", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside, self.children = tag, parent, aside, []
-        self.doubtful = False
+    def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
+        self.tag, self.parent, self.children = tag, parent, []
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
+        names = _NAMING.findall(attributes)
+        self.aside = _is_aside(tag, names, self.in_article)
+        self.doubtful = not self.aside and _is_doubtful(tag, names, self.in_article)
+        self.firm = parent is not None and parent.firm or self.aside and (tag in ASIDE or any(map(_is_firm, _tokens(names))))
 
 
-def _is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
+def _tokens(names: list[tuple[str, ...]]) -> list[str]:
+    """The classes and the id of an element."""
+    return [token for name, *values, _ in names if name.lower() in ("class", "id") for token in "".join(values).lower().split()]
+
+
+def _is_firm(token: str) -> bool:
+    first = _WORD.match(token)
+    return first is not None and first[0] in FIRM_NAMES
+
+
+def _is_aside(tag: str, names: list[tuple[str, ...]], in_article: bool) -> bool:
     if tag in ASIDE:
         return True
-    in_article = any(x.tag in ("article", "main") for x in stack)
     if tag == "header":
         return not in_article
     if tag in ("html", "body", "article", "main", "h1") or in_article and tag in HEADINGS:
         return False
-    for name, *values, hidden in _NAMING.findall(attributes):
+    for name, *values, hidden in names:
         value = "".join(values).lower()
         if hidden or name.lower() == "aria-hidden" and value == "true" or name.lower() == "style" and "display:none" in value.replace(" ", ""):
             return True
         if name.lower() == "role" and value in ASIDE_ROLES:
             return True
-        if name.lower() in ("class", "id") and (not ASIDE_NAMES.isdisjoint(_WORD.findall(value)) or not ASIDE_PHRASES.isdisjoint(value.split()) or not in_article and "header" in value):
-            return True
-    return False
+    tokens = _tokens(names)
+    if not ASIDE_PHRASES.isdisjoint(tokens) or any(map(_is_firm, tokens)):
+        return True
+    if in_article:
+        return not ADVERT_NAMES.isdisjoint(tokens)
+    return any("header" in t or not ASIDE_NAMES.isdisjoint(_WORD.findall(t)) for t in tokens)
 
 
-def _is_doubtful(tag: str, attributes: str) -> bool:
-    return tag not in HEADINGS and any(name.lower() in ("class", "id") and not DOUBTFUL_NAMES.isdisjoint(_WORD.findall("".join(values).lower()))
-                                       for name, *values, _ in _NAMING.findall(attributes))
+def _is_doubtful(tag: str, names: list[tuple[str, ...]], in_article: bool) -> bool:
+    doubtful = DOUBTFUL_NAMES | ASIDE_NAMES if in_article else DOUBTFUL_NAMES
+    return tag not in HEADINGS and any(not doubtful.isdisjoint(_WORD.findall(t)) for t in _tokens(names))
 
 
 def parse(page: str) -> Element:
     """The page as a tree of elements and strings; unclosed and stray tags are mended as browsers do."""
     root = Element("html", None)
     stack, at = [root], 0
-    while m := _MARKUP.search(page, at):
+    count: Counter[str] = Counter()  # open elements by tag, so that no tag is looked for in vain
+    last = page.rfind(">") + 1
+    while m := _MARKUP.search(page, at, last):
         if m.start() > at:
             stack[-1].children.append(page[at : m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
         if m[1]:
-            if any(x.tag == tag for x in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            while count[tag]:
+                closed = stack.pop().tag
+                count[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
@@ -100,17 +126,18 @@ def parse(page: str) -> Element:
         if tag in ("html", "body"):
             continue
         ends = ENDS.get(tag, {"p"} if tag in BLOCKS else ())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(count[t] for t in ends) else ():
             if stack[depth].tag in ends:
+                count.subtract(x.tag for x in stack[depth:])
                 del stack[depth:]
                 break
             if stack[depth].tag in BLOCKS and stack[depth].tag not in ("p", "li", "td", "th", "dt", "dd"):
                 break
-        element = Element(tag, stack[-1], _is_aside(tag, m[3], stack))
-        element.doubtful = not element.aside and _is_doubtful(tag, m[3])
+        element = Element(tag, stack[-1], m[3])
         stack[-1].children.append(element)
         if tag not in VOID and not m[3].endswith("/"):
             stack.append(element)
+            count[tag] += 1
     stack[-1].children.append(page[at:])
     return root
 
@@ -124,16 +151,32 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
-def _rescue_titles(root: Element) -> None:
-    """An element named like an aside that holds the article itself is none."""
-    stack = [root]
+def _text_length(element: Element) -> int:
+    length, stack = 0, [element]
+    while stack:
+        x = stack.pop()
+        if isinstance(x, str):
+            length += len(x)
+        else:
+            stack += x.children
+    return length
+
+
+def _rescue_article(root: Element) -> None:
+    """Elements named like an aside that hold the article itself are none.
+
+    The article is the longest one outside comments and sidebars, which often mark up their entries as articles too.
+    """
+    stack, articles = [root], []
     while stack:
         x = stack.pop()
         if x.tag in ("article", "main"):
-            while x is not None:
-                x.aside, x = x.aside and x.tag in ASIDE, x.parent
+            articles += [] if x.firm else [x]
             continue
-        stack += [c for c in x.children if isinstance(c, Element)]
+        stack += [c for c in reversed(x.children) if isinstance(c, Element)]
+    x = max(articles, key=_text_length, default=None)
+    while x is not None:
+        x.aside, x = False, x.parent
 
 
 def _measure(elements: list[Element]) -> None:
@@ -155,7 +198,7 @@ def _measure(elements: list[Element]) -> None:
 
 def main_elements(root: Element) -> list[Element]:
     """The subtrees that make up the article, in page order."""
-    _rescue_titles(root)
+    _rescue_article(root)
     elements = _in_order(root)
     _measure(elements)
     if linked := [x for x in elements if x.doubtful and x.tag not in ("article", "main") and 2 * x.link_chars > x.chars]:

@@ -1,7 +1,7 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Fixed patterns find the plainly written cases, and those always count. Beyond them, generous
-generators propose spans that may overlap: every stretch of up to six neighbouring digit groups,
+generators propose spans that may overlap: every stretch of neighbouring digit groups,
 and addresses with a spelt-out ``at`` and ``dot``. Boosted trees judge each proposal by its format
 and surroundings, and a threshold calibrated on unseen texts selects further redactions. That finds,
 for instance, two numbers side by side, which a pattern takes for one, or a phone number without
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,8 +37,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 _GROUP = re.compile(r"[0-9]+")
 _RUN = re.compile(r"[0-9][0-9().\x20-]*[0-9]")
 _SPELT = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[]? ?(?:at|AT|@) ?[)\]]? ?[\w-]{1,63}(?: ?[(\[]? ?(?:dot|DOT|\.) ?[)\]]? ?[\w-]{2,63}){1,4}(?!\w)")
-#: Most neighbouring digit groups that one proposal joins; longer numbers of these kinds don't exist.
-_MOST_GROUPS = 6
+#: Most digits of a number that is proposed; longer ones of these kinds don't exist.
+_MOST_DIGITS = 19
 #: Fewest digits of a selected proposal of each kind.
 _LEAST_DIGITS = {"email": 0, "ip": 4, "card": 14, "phone": 8}
 
@@ -62,7 +63,7 @@ def pattern_spans(text: str) -> list[Span]:
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _NOT_DIGIT.sub("", m[0])) <= 19 and passes_luhn(d):
@@ -86,10 +87,10 @@ def proposals(text: str) -> Iterator[tuple[int, int, list[float]]]:
             before = text[lead - 1] if lead else " "
             if before.isalpha():
                 continue
-            for j in range(i, min(i + _MOST_GROUPS, len(groups))):
+            for j in range(i, len(groups)):
                 end = groups[j][1]
                 sizes = [e - s for s, e in groups[i : j + 1]]
-                if sum(sizes) > 19:
+                if sum(sizes) > _MOST_DIGITS:
                     break
                 after = text[end] if end < len(text) else " "
                 if sum(sizes) >= 7 and not after.isalpha():
@@ -174,12 +175,36 @@ def train_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return fit_personal_data([r["text"] for r in chosen.collect()])
 
 
+class _Taken:
+    """Places in a text that spans cover; finds in logarithmic time whether a new span meets any."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s, e) for _, s, e in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end) - 1
+        return at >= 0 and self.ends[at] > start
+
+    def add(self, start: int, end: int) -> None:
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def added_spans(texts: list[str], known: list[list[Span]], model: PersonalDataModel) -> list[list[Span]]:
     """For each text the selected proposals that overlap no known span nor a likelier proposal."""
     owner, places, features = [], [], []
+    taken = [_Taken(spans) for spans in known]
     for i, text in enumerate(texts):
         for start, end, f in proposals(text):
-            if not any(s < end and start < e for _, s, e in known[i]):
+            if not taken[i].meets(start, end):
                 owner.append(i)
                 places.append((start, end))
                 features.append(f)
@@ -191,7 +216,8 @@ def added_spans(texts: list[str], known: list[list[Span]], model: PersonalDataMo
     picks = [(-p, owner[n], *places[n], kind) for kind, ps in chances.items() for n, p in enumerate(ps)
              if p >= model.thresholds[kind] and features[n][1] >= _LEAST_DIGITS[kind]]
     for _, i, start, end, kind in sorted(picks, key=lambda c: (c[0], c[2] - c[3], c)):
-        if not any(s < end and start < e for _, s, e in out[i]):
+        if not taken[i].meets(start, end):
+            taken[i].add(start, end)
             out[i].append((kind, start, end))
     return out
 
