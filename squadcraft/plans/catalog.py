@@ -489,7 +489,7 @@ def incremental_feature_refresh(spark, root):
     last = lg.summaries.select("fetched_at").unionByName(lg.elements.select("fetched_at")).agg(F.max(day)).first()[0]
     earlier = day < F.lit(last)
     incremental.build(spark, folder, lg.elements.where(earlier), lg.summaries.where(earlier), lg.teams, lg.fixtures)
-    incremental.refresh(spark, folder, lg.elements, lg.summaries, lg.teams, lg.fixtures)
+    incremental.refresh(spark, folder, lg.elements.where(~earlier), lg.summaries.where(~earlier), lg.teams, lg.fixtures)
     return incremental.current_features(spark, folder).select(
         "player_id", "fixture_id", "gameweek", "total_points_rolling_previous_5i_",
         "goals_scored_rolling_previous_5i_team_overall")

@@ -80,3 +80,11 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def read_all(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of all complete versions, for a table that every version adds to."""
+    names = [n for n in list_dirs(spark, table_dir) if n.startswith("v=") and exists(spark, f"{table_dir}/{n}/_SUCCESS")]
+    if not names:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    return spark.read.parquet(*[f"{table_dir}/{n}" for n in names])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.features import feature_table
+from squadcraft.operators.snapshots import current_elements, latest_summaries
 from squadcraft.plans import incremental, jobs, store
 from squadcraft.sources.landed import League
 
@@ -33,6 +34,13 @@ def test_second_ingest_replaces_the_first(spark, league):
     assert 0 < store.read_current(spark, f"{folder}/dataset").count() < whole
 
 
+def same_as_full_build(spark, folder, elements, summaries, teams, fixtures):
+    got = rounded(incremental.current_features(spark, folder))
+    want = rounded(feature_table(build_dataset(elements, summaries, teams, fixtures))).select(*got.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
 def test_refreshes_equal_a_full_build(spark, league):
     folder = tempfile.mkdtemp(prefix="features-")
     elements, summaries, rest = league.elements, league.summaries, (league.teams, league.fixtures)
@@ -40,11 +48,28 @@ def test_refreshes_equal_a_full_build(spark, league):
     # The newest documents come first and those of one player in three come late.
     first = summaries.where((F.col("fetched_at") == newest) & (F.col("element") % 3 != 0))
     incremental.build(spark, folder, elements, first, *rest)
-    incremental.refresh(spark, folder, elements, summaries, *rest)
-    got = rounded(incremental.current_features(spark, folder))
-    want = rounded(feature_table(build_dataset(elements, summaries, *rest))).select(*got.columns)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0
+    incremental.refresh(spark, folder, elements.limit(0), summaries, *rest)
+    same_as_full_build(spark, folder, elements, summaries, *rest)
+
+
+def test_changed_matches_players_clubs_and_fixtures(spark, league):
+    """The later landings are made up: corrected points, a sale, withdrawn and moved fixtures."""
+    folder = tempfile.mkdtemp(prefix="features-")
+    elements, summaries, teams, fixtures = league.elements, league.summaries, league.teams, league.fixtures
+    incremental.build(spark, folder, elements, summaries, teams, fixtures)
+    later = F.lit("2031-01-01").cast("timestamp")
+    corrected = latest_summaries(summaries).where("element % 11 = 3").withColumn("fetched_at", later).withColumn(
+        "history", F.transform("history", lambda h: h.withField("goals_scored", h["goals_scored"] + (h["round"] == 12).cast("long"))))
+    codes = [r.code for r in teams.orderBy("id").limit(2).collect()]
+    sold = current_elements(elements).where(F.col("team_code") == codes[0]).limit(2).withColumn("team_code", F.lit(codes[1])).withColumn("fetched_at", later)
+    sold = spark.createDataFrame(sold.collect(), elements.schema)
+    moved = fixtures.withColumn("finished", F.col("finished") & (F.col("id") % 29 != 0)).withColumn(
+        "team_h_difficulty", F.when(F.col("id") % 31 == 0, 5).otherwise(F.col("team_h_difficulty")))
+    for new in ((elements.limit(0), corrected, teams, fixtures), (sold, summaries.limit(0), teams, moved), (sold, corrected, teams, fixtures)):
+        incremental.refresh(spark, folder, *new)
+    same_as_full_build(spark, folder, elements.unionByName(sold), summaries.unionByName(corrected), teams, fixtures)
+    incremental.refresh(spark, folder, elements, summaries, teams, moved)
+    same_as_full_build(spark, folder, elements.unionByName(sold), summaries.unionByName(corrected), teams, moved)
 
 
 def test_resumed_run_keeps_to_its_landings(spark, league):
