@@ -188,10 +188,9 @@ def player_fixture_difficulty(spark, root):
 
 
 def model_feature_list(spark, root):
-    """The stored feature order, read from a model fitted on the folder's training rows."""
-    lg = _league(spark, root)
+    """The stored feature order, read from a stored model; one boosting round is enough for that."""
     run = new_run_dir(spark, "feature_list")
-    fitted = jobs.run_training(_shared_dataset(lg), f"{run}/model")
+    fitted = jobs.run_training(_shared_dataset(_league(spark, root)), f"{run}/model", max_iter=1)
     names = model.stored_feature_names(fitted)
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position BIGINT, feature STRING")
 
@@ -242,6 +241,11 @@ def backtest_points_model(spark, root):
     return jobs.run_backtest(_shared_dataset(_league(spark, root)), new_run_dir(spark, "backtest"))
 
 
+def tune_points_model(spark, root):
+    """Compare settings of the points model on held-out gameweeks, and store the best one trained on all rows."""
+    return jobs.run_tuning(_shared_dataset(_league(spark, root)), new_run_dir(spark, "tuning"))
+
+
 # --- forecasts and pools ----------------------------------------------------------------------
 
 def stand_in_forecasts(spark, root):

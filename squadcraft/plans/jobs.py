@@ -8,6 +8,7 @@ outputs instead of redoing or duplicating them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,47 @@ def run_backtest(dataset: DataFrame, out_dir: str, **params) -> DataFrame:
     return stored
 
 
+class Setting(NamedTuple):
+    """One candidate setting of the points model."""
+
+    rounds: int
+    learning_rate: float
+    tree_size: int
+
+
+#: The default setting first; the others change one or two things at a time.
+SETTINGS = (Setting(100, 0.1, 5), Setting(50, 0.1, 5), Setting(100, 0.05, 5), Setting(50, 0.05, 5), Setting(100, 0.1, 3), Setting(50, 0.1, 3))
+
+
+def run_tuning(dataset: DataFrame, out_dir: str, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
+    """Compare settings on each league's last gameweeks, then train the best one on all rows and store it.
+
+    One row per setting with its mean squared error on the held-out matches, and that of always forecasting the
+    mean of the training rows. Settings that differ in their rounds alone share one fit, since boosting adds trees
+    one by one. The chosen model lies in ``<out_dir>/model``.
+    """
+    spark = dataset.sparkSession
+    past, future = backtest.split_in_time(dataset)
+    store.write_version(training_table(past), f"{out_dir}/training_rows")
+    store.write_version(backtest.held_out_frame(past, future), f"{out_dir}/held_out")
+    rows, held_out = (store.read_current(spark, f"{out_dir}/{name}") for name in ("training_rows", "held_out"))
+    errors: dict[Setting, float] = {}
+    for rate, size in dict.fromkeys(s[1:] for s in settings):
+        wanted = [s for s in settings if s[1:] == (rate, size)]
+        fitted = model.train_points_model(rows, max_iter=max(s.rounds for s in wanted), step_size=rate, max_depth=size)
+        by_round = model.errors_by_round(fitted, held_out)
+        errors |= {s: by_round[s.rounds - 1] for s in wanted}
+    mean = rows.agg(F.avg(model.LABEL)).first()[0]
+    baseline = held_out.agg(F.avg((F.col(model.LABEL) - F.lit(mean)) ** 2)).first()[0]
+    best = min(settings, key=errors.__getitem__)
+    run_training(dataset, f"{out_dir}/model", max_iter=best.rounds, step_size=best.learning_rate, max_depth=best.tree_size)
+    table = [(i, *s, errors[s], baseline, s == best) for i, s in enumerate(settings, 1)]
+    report = spark.createDataFrame(table, "candidate_id BIGINT, rounds BIGINT, learning_rate DOUBLE, tree_size BIGINT, error DOUBLE, "
+                                          "baseline_error DOUBLE, chosen BOOLEAN")
+    store.write_version(report, f"{out_dir}/settings")
+    return store.read_current(spark, f"{out_dir}/settings")
+
+
 def run_prediction(spark: SparkSession, fitted, dataset: DataFrame, league: League, out_dir: str) -> DataFrame | None:
     """Score upcoming fixtures and store the predictions; nothing is written when there are none."""
     if calendar.upcoming_player_fixtures(league.elements, league.fixtures).isEmpty():

@@ -74,3 +74,31 @@ def test_order_of_rows_does_not_change_the_model(spark):
     fits = [model.train_points_model(r, features=["form"], max_iter=2) for r in (rows, rows.orderBy(F.rand(3)).repartition(5))]
     first, second = (f.transform(rows).select("player_id", F.round("predicted_points", 9)) for f in fits)
     assert first.exceptAll(second).count() == 0
+
+
+def test_every_split_learns_where_missing_values_go(spark):
+    """Made-up rows: missing means high points for one feature and low ones for the other."""
+    rows = spark.range(4000).select(
+        F.col("id").alias("player_id"), F.lit(1).alias("fixture_id"),
+        F.when(F.col("id") % 4 != 0, F.col("id") % 97 / 97).alias("like_high"), F.when(F.col("id") % 5 != 0, F.col("id") % 89 / 89).alias("like_low"))
+    # A single split per feature fits these steps only if missing values join the right side.
+    high = F.coalesce(F.col("like_high") > 0.5, F.lit(True)).cast("long")
+    low = F.coalesce(F.col("like_low") > 0.5, F.lit(False)).cast("long")
+    for label in (high, low):
+        data = rows.withColumn("total_points", label * 8)
+        fitted = model.train_points_model(data, features=["like_high", "like_low"], max_iter=1, step_size=1.0, max_depth=1)
+        assert model.stored_feature_names(fitted) == ["like_high", "like_low"]
+        assert fitted.transform(data).agg(F.max(F.abs(F.col("predicted_points") - F.col("total_points")))).first()[0] < 0.2
+
+
+def test_tuning_chooses_the_smallest_error(spark, league):
+    ds = build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
+    folder = tempfile.mkdtemp(prefix="tuning-")
+    settings = [jobs.Setting(4, 0.1, 3), jobs.Setting(2, 0.1, 3), jobs.Setting(4, 0.5, 2)]
+    found = jobs.run_tuning(ds, folder, settings).orderBy("candidate_id").collect()
+    assert [(r.rounds, r.learning_rate, r.tree_size) for r in found] == [tuple(s) for s in settings]
+    assert [r.chosen for r in found] == [r.error == min(f.error for f in found) for r in found]
+    assert model.stored_feature_names(model.load_points_model(f"{folder}/model")) == features.model_features()
+    # The error of a shorter candidate is that of a model trained with its rounds.
+    short = jobs.run_backtest(ds, f"{folder}/short", max_iter=2, max_depth=3)
+    assert short.agg(F.avg((F.col("predicted_points") - F.col("total_points")) ** 2)).first()[0] == pytest.approx(found[1].error, rel=1e-6)
