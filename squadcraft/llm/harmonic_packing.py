@@ -114,16 +114,18 @@ def pack_freely(docs: DataFrame, tokenizer_path: str, end_id: int, room: int = 2
     pieces = stored(_classed_pieces(docs, tokenizer_path, end_id, room, slack, key, text), "classed-pieces")
     counts = pieces.groupBy("class", "task").agg(F.count("*").alias("n"))
     of_class = Window.partitionBy("class")
-    before = counts.select("class", "task", (F.sum("n").over(of_class.orderBy("task")) - F.col("n")).alias("before"),
+    before = counts.select("class", "task", "n", (F.sum("n").over(of_class.orderBy("task")) - F.col("n")).alias("before"),
                            F.sum("n").over(of_class).alias("total"))
+    before = before.withColumn("full", F.col("total") - F.col("total") % F.col("class") - F.col("before"))
     numbered = pieces.join(before, ["class", "task"]).withColumn("number", F.col("before") + F.col("nth"))
-    full = F.col("number") < F.col("total") - F.col("total") % F.col("class")
+    # Fewer than k pieces of class k are left over, so only a bounded number of tasks hold any of them.
+    left_over = pieces.join(F.broadcast(before.where("n > full")), ["class", "task"]).where("nth >= full").withColumn("number", F.col("before") + F.col("nth"))
     ids = ["ids"] * with_ids
     # The upper bits hold the class, so that numbers of different classes never meet; class 0 is the relaid rest.
     sequence = F.shiftleft(F.col("class").cast("long"), 44) + F.floor(F.col("number") / F.col("class"))
     earlier = Window.partitionBy("sequence_id").orderBy("number")
-    placed = numbered.where(full).withColumn("sequence_id", sequence).select(
+    placed = numbered.where("nth < full").withColumn("sequence_id", sequence).select(
         "id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
         (F.sum("length").over(earlier) - F.col("length")).alias("offset"), *ids)
-    rest = _laid_end_to_end(numbered.where(~full).select("id", "start", "length", "doc_tokens", "class", "number", "ids"), room)
+    rest = _laid_end_to_end(left_over.select("id", "start", "length", "doc_tokens", "class", "number", "ids"), room)
     return placed.unionByName(rest.select(*placed.columns)).withColumnRenamed("id", key)
