@@ -474,6 +474,12 @@ def stream_history_upserts(spark, root):
     return streams.history_upserts(spark, landing, f"{run}/sink", f"{run}/checkpoint")
 
 
+def stream_player_form(spark, root):
+    run, landing = _replay(spark, root, "summaries")
+    streams.player_forms(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+    return streams.player_forms(spark, landing, f"{run}/sink", f"{run}/checkpoint")
+
+
 def stream_manager_state(spark, root):
     run, landing = _replay(spark, root, "picks")
     streams.manager_states(spark, landing, f"{run}/sink", f"{run}/checkpoint")

@@ -9,24 +9,35 @@ restarted query neither loses nor repeats landings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadcraft.operators.snapshots import latest_per_key
 from squadcraft.plans import store
 
 
 def run_latest(stream: DataFrame, keys: Sequence[str], order: Sequence[str], sink_dir: str,
-               checkpoint_dir: str) -> None:
-    """Append everything newly landed, reduced to the latest row per key in each micro-batch, then stop."""
+               checkpoint_dir: str, derive: Callable[[DataFrame], DataFrame] | None = None, derived_dir: str = "") -> None:
+    """Append everything newly landed, reduced to the latest row per key in each micro-batch, then stop.
+
+    ``derive`` may compute further rows from what a micro-batch appended, for example those of a table that
+    depends on it; they are appended under ``derived_dir`` with the number of their ``batch``.
+    """
     spark = stream.sparkSession
 
+    def append(rows: Callable[[], DataFrame], folder: str, batch_id: int) -> DataFrame:
+        target = f"{folder}/batch={batch_id:012d}"
+        if (done := _complete_attempt(spark, target)) is None:
+            done = f"{target}/{store.new_version_name()}"
+            rows().write.mode("errorifexists").parquet(done)
+        return spark.read.parquet(done)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink_dir}/batch={batch_id:012d}"
-        if _complete_attempt(spark, target) is not None:
-            return
-        latest_per_key(batch, list(keys), list(order)).write.mode("errorifexists").parquet(f"{target}/{store.new_version_name()}")
+        appended = append(lambda: latest_per_key(batch, list(keys), list(order)), sink_dir, batch_id)
+        if derive:
+            append(lambda: derive(appended).withColumn("batch", F.lit(batch_id).cast("long")), derived_dir, batch_id)
 
     query = (
         stream.writeStream.outputMode("append").foreachBatch(write_batch)

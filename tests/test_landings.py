@@ -2,6 +2,7 @@
 
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from squadcraft.functions.squad_solver import solve
@@ -45,6 +46,19 @@ def test_stream_takes_new_and_late_landings(spark, data_dir):
     assert rows_of(streams.history_upserts(*args, files_per_batch=2)) == applied(spark, [docs])
 
 
+def test_streamed_form_follows_late_and_corrected_matches(spark, data_dir):
+    docs, run = landed(spark, data_dir), tempfile.mkdtemp(prefix="stream-")
+    newest = docs.agg(F.max("fetched_at")).first()[0]
+    args = (spark, f"{run}/landing", f"{run}/sink", f"{run}/offsets")
+    for batch in (docs.where("element % 3 = 0"), docs.where((F.col("fetched_at") == newest) & F.expr("element % 3 != 0")), docs):
+        batch.write.mode("append").parquet(f"{run}/landing")
+        found = streams.player_forms(*args)
+    whole = tempfile.mkdtemp(prefix="stream-")
+    want = streams.player_forms(spark, f"{data_dir}/sf0.001/summaries.parquet*", f"{whole}/sink", f"{whole}/offsets")
+    a, b = (t.toPandas().sort_values(["player_id", "fixture_id"]).reset_index(drop=True) for t in (found, want))
+    assert len(a) > 0 and np.allclose(a.astype(float), b[a.columns].astype(float), equal_nan=True)
+
+
 def test_ticker_ends_with_the_season(spark):
     clubs = spark.createDataFrame([(1, 1), (2, 1)], "id long, league_id long")
     match = (7, 1, 37, False, 1, 2, 3, 4)

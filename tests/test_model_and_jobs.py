@@ -49,6 +49,22 @@ def test_scoring_rows_and_alignment(spark, league):
     assert preds.select("player_id", "fixture_id").distinct().count() == preds.count()
 
 
+def test_coming_opponents_form(spark, league):
+    ds = build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
+    usual = model.scoring_frame(ds, league.elements, league.fixtures)
+    frame = model.scoring_frame(ds, league.elements, league.fixtures, coming_opponent=True)
+    assert frame.columns == usual.columns and frame.count() == usual.count()
+    forms = {}  # of each club by venue, and by position: the latest of its gameweeks
+    rollup, positions = features.team_match_rollup(ds), features.team_position_rollup(ds)
+    for kind, table, more in (("overall", features.team_form(rollup), []), ("home_away", features.team_venue_form(rollup), ["was_home"]),
+                              ("position", features.team_position_form(positions), ["element_type"])):
+        for r in table.orderBy("gameweek").collect():
+            forms[kind, r.team_id, *[r[c] for c in more]] = r[f"expected_goals_rolling_previous_5i_team_{kind}"]
+    for r in frame.collect():
+        for key in (("overall", r.opponent_team), ("home_away", r.opponent_team, not r.was_home), ("position", r.opponent_team, r.element_type)):
+            assert r[f"expected_goals_rolling_previous_5i_team_{key[0]}_opponent"] == pytest.approx(forms.get(key)), key
+
+
 def test_resumed_run_equals_uninterrupted(spark, league):
     folder = tempfile.mkdtemp(prefix="weekly-")
     straight = jobs.weekly_run(league, f"{folder}/a", max_iter=3)
