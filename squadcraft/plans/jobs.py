@@ -114,7 +114,7 @@ class Setting(NamedTuple):
 
 
 #: The default setting first; the others change one or two things at a time.
-SETTINGS = (Setting(100, 0.1, 5), Setting(50, 0.1, 5), Setting(100, 0.05, 5), Setting(50, 0.05, 5), Setting(100, 0.1, 3), Setting(50, 0.1, 3))
+SETTINGS = (Setting(100, 0.1, 5), Setting(50, 0.1, 5), Setting(50, 0.2, 5), Setting(25, 0.2, 5), Setting(50, 0.1, 3), Setting(25, 0.1, 3))
 
 
 def run_tuning(dataset: DataFrame, out_dir: str, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
