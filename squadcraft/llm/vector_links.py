@@ -1,13 +1,13 @@
-"""Near-duplicate embeddings by search in pruned neighbour graphs over overlapping cluster shards.
+"""Near-duplicate embeddings by range search in one pruned neighbour graph, built on overlapping shards.
 
 Vectors are dealt to the shards of their nearest cluster centres, several each, so that neighbours
 meet although a border runs between them. Each shard builds a sparse graph: every vector keeps
 near neighbours in different directions and a few far ones. The adjacency lists that a vector has
-in its shards are united. Then each vector searches the shards it lies in: a greedy walk from the
-medoid and its own neighbours towards it. Where it comes within range of another vector, it is
-compared with the whole shard in double precision, and it goes on to the shards of its matches, as
-they do to its own, until nobody has a new shard to visit. So a group is counted whole, however
-many shards it covers. ``audit_recall`` compares the outcome with a full search for a sample.
+in its shards are united. Then each vector walks the graph greedily from the medoid of each of its
+shards and from its own place. Where the walk comes within range of another vector, it expands to all
+neighbours of the vectors in range, until none is left, and goes on in the other shards that its
+matches lie in. Every link is checked in double precision. An audit compares a sample with all
+vectors; where too few links were found, vectors are dealt to more shards and searched anew.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.llm.components import connected_components
-from squadcraft.llm.tables import stored
+from squadcraft.llm.tables import hashed_share, stored
+
+#: Stands for the cosine of a vector that a search has not met.
+UNSEEN = -2.0
 
 
 def unit_rows(vectors: list[list[float] | None] | np.ndarray) -> np.ndarray:
@@ -73,35 +76,55 @@ def pruned_graph(x: np.ndarray, degree: int = 16, near: int = 48, far: int = 16,
     return out
 
 
-def meets_another(x: np.ndarray, graph: np.ndarray, least: float, walk: int = 24) -> np.ndarray:
-    """Whether each row of ``x`` comes within cosine ``least`` of another one on a walk over ``graph``.
+class ShardGraph:
+    """The united graph inside one shard: ``x`` holds the unit vectors, ``after`` each one's neighbours by place.
 
-    The walk starts at the medoid and at the row's own place and visits the neighbours of the closest vector not yet
-    expanded, ``walk`` times at most. A row's list holds its nearest neighbour, so no row with a match is missed.
+    Edges are walked both ways.
     """
-    medoid, met = int(np.argmax(x @ x.mean(0))), np.zeros(len(x), bool)
-    for at in range(0, len(x), 256):
-        rows = np.arange(at, min(at + 256, len(x)))
-        sims = np.full((len(rows), len(x)), -2, np.float32)
-        sims[:, medoid] = x[rows] @ x[medoid]
-        met[rows] = (sims[:, medoid] >= least) & (rows != medoid)
-        sims[np.arange(len(rows)), rows] = 1
-        ahead, active = sims.copy(), np.flatnonzero(~met[rows])
-        for _ in range(walk):
-            best = np.argmax(ahead[active], axis=1)
-            go = ahead[active, best] >= -1.5
-            active, best = active[go], best[go]
-            ahead[active, best] = -2
-            after = graph[best]
-            a, k = np.nonzero((after >= 0) & (sims[active[:, None], after] == -2))
-            q, v = active[a], after[a, k]
-            found = np.einsum("ij,ij->i", x[rows[q]], x[v])
-            sims[q, v] = ahead[q, v] = found
-            met[rows[q[found >= least]]] = True
-            active = active[~met[rows[active]]]
-            if not len(active):
-                break
-    return met
+
+    def __init__(self, x: np.ndarray, after: list[np.ndarray]) -> None:
+        tail, ahead = np.repeat(np.arange(len(x)), [len(a) for a in after]), np.concatenate([*after, []]).astype(np.int64)
+        edges = np.unique(np.concatenate([tail * len(x) + ahead, ahead * len(x) + tail]))
+        self.x, self.ahead = x, edges % len(x)
+        self.begins = np.searchsorted(edges // len(x), np.arange(len(x) + 1))
+        self.medoid = int(np.argmax(x @ x.mean(0)))
+
+    def _visit(self, queries: np.ndarray, sims: np.ndarray, q: np.ndarray, v: np.ndarray) -> None:
+        """Measure the neighbours of places ``v`` that the queries ``q`` have not seen yet."""
+        for at in range(0, len(q), 20_000):
+            rows, places = q[at : at + 20_000], v[at : at + 20_000]
+            degrees = self.begins[places + 1] - self.begins[places]
+            edge = np.arange(degrees.sum()) + np.repeat(self.begins[places] - np.cumsum(degrees) + degrees, degrees)
+            new = np.zeros(sims.shape, bool)
+            new[np.repeat(rows, degrees), self.ahead[edge]] = True
+            self._measure(queries, sims, *np.nonzero(new & (sims == UNSEEN)))
+
+    def _measure(self, queries: np.ndarray, sims: np.ndarray, q: np.ndarray, v: np.ndarray) -> None:
+        for at in range(0, len(q), 50_000):
+            rows, places = q[at : at + 50_000], v[at : at + 50_000]
+            sims[rows, places] = np.einsum("ij,ij->i", queries[rows], self.x[places])
+
+    def within(self, queries: np.ndarray, starts: np.ndarray, least: float, walk: int = 24) -> np.ndarray:
+        """Whether each query (row) has been found within cosine ``least`` of each vector of the shard (column).
+
+        A search begins at the medoid and at the query's place in ``starts``. It expands the closest vector not yet
+        expanded, ``walk`` times, and every vector in range, however many there are.
+        """
+        sims, expanded = np.full((len(queries), len(self.x)), UNSEEN), np.zeros((len(queries), len(self.x)), bool)
+        every = np.arange(len(queries))
+        self._measure(queries, sims, every, np.full(len(queries), self.medoid))
+        self._measure(queries, sims, every, starts)
+        while True:
+            go = (sims >= least) & ~expanded
+            if walk > 0:
+                closest = np.argmax(np.where(expanded, UNSEEN, sims), axis=1)
+                go[every, closest] |= (sims[every, closest] > UNSEEN) & ~expanded[every, closest]
+                walk -= 1
+            q, v = np.nonzero(go)
+            if not len(q):
+                return sims >= least
+            expanded |= go
+            self._visit(queries, sims, q, v)
 
 
 def _least_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -130,135 +153,163 @@ def _is_sound(vector: str) -> Column:
 
 
 def _dealt(classes: DataFrame, shard_size: int, overlap: int, most_sampled: int) -> DataFrame:
-    """(shards, first, size, vector): each class with its ``overlap`` nearest shards, its home at the front."""
-    spark, count = classes.sparkSession, classes.count()
-    shards = max(1, round(count / shard_size))
-    sample = classes.select("first", "vector").where(F.pmod(F.xxhash64("first"), F.lit(max(1, count // most_sampled))) == 0)
-    rows = sample.orderBy(F.xxhash64("first"), "first").limit(most_sampled).collect()
+    """(shards, node, size, vector): each class with its ``overlap`` nearest shards, its home at the front."""
+    spark = classes.sparkSession
+    shards = max(1, round(classes.count() / shard_size))
+    sample = hashed_share(classes.select("vector"), "vector", most_sampled)
+    rows = sample.orderBy(F.xxhash64("vector"), "vector").limit(most_sampled).collect()
     centres = spark.sparkContext.broadcast(cluster_centres(unit_rows([r["vector"] for r in rows]), shards) if rows else np.zeros((1, 1)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
                 sims = unit_rows(batch.column("vector").to_pylist()) @ centres.value.T
                 near = np.argsort(-sims, axis=1, kind="stable")[:, :overlap]
                 yield pa.RecordBatch.from_arrays([pa.array(list(near.astype(np.int32)), pa.list_(pa.int32())), *batch.columns], ["shards", *batch.schema.names])
 
     kind = classes.schema["vector"].dataType.simpleString()
-    return classes.select("first", "size", "vector").mapInArrow(deal, f"shards array<int>, first long, size long, vector {kind}")
+    return classes.select("node", "size", "vector").mapInArrow(deal, f"shards array<int>, node long, size long, vector {kind}")
+
+
+FOUND = "node long, links long, root long, shards array<int>, via array<long>"
 
 
-def _compare(shard: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Compare the vectors ``asked`` with all of a shard: first, links, root, shards for each vector with a match.
+def _search(shard: pd.DataFrame, guests: pd.DataFrame | None, least: float) -> pd.DataFrame:
+    """Search a shard for its own vectors, or for ``guests``: one row of ``FOUND`` for each vector with a match.
 
     ``links`` counts the matches at home in the shard, so that a match met in several shards counts once.
-    ``root`` is a vector of the same component, ``shards`` are the matches' shards outside the vector's own.
+    ``root`` is a vector of the same component. ``shards`` are the matches' shards outside the vector's own, and
+    ``via`` names a match in each, from where the search goes on.
     """
-    if shard.empty or asked.empty:
-        return pd.DataFrame(columns=["first", "links", "root", "shards"], dtype=object)
-    names, callers = shard["first"].to_numpy(), asked["first"].to_numpy()
-    x, queries = unit_rows(shard["vector"]), unit_rows(asked["vector"])
-    lists = np.stack([*shard["shards"], *asked["shards"]])
+    if shard.empty or (guests is not None and guests.empty):
+        return pd.DataFrame(columns=["node", "links", "root", "shards", "via"], dtype=object)
+    shard = shard.sort_values("node")
+    names, x = shard["node"].to_numpy(), unit_rows(shard["vector"])
+    after = [np.searchsorted(names, a).clip(max=len(names) - 1) for a in shard["after"]]
+    graph = ShardGraph(x, [i[names[i] == a] for i, a in zip(after, shard["after"], strict=True)])
+    n = len(names)
+    if guests is None:
+        both, lists, queries, starts, first = names, np.stack(shard["shards"]), x, np.arange(n), 0
+    else:
+        guests = guests.sort_values("node")
+        both, lists = np.concatenate([names, guests["node"]]), np.stack([*shard["shards"], *guests["shards"]])
+        queries, starts, first = unit_rows(guests["vector"]), np.searchsorted(names, guests["via"]), n
     places, column = np.unique(lists, return_inverse=True)
-    member = np.zeros((len(lists), len(places)), bool)
-    member[np.arange(len(lists))[:, None], column.reshape(lists.shape)] = True
-    n, reached, links = len(names), np.zeros_like(member), np.zeros(len(lists), np.int64)
-    counted = np.where(lists[:n, 0] == shard["shard"].iloc[0], shard["size"], 0).astype(float)
+    column = column.reshape(lists.shape)
+    via, links = np.full((len(lists), len(places)), -1, np.int32), np.zeros(len(lists), np.int64)
+    at_home = np.where(lists[:n, 0] == shard["shard"].iloc[0], shard["size"], 0).astype(float)
 
     def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for at in range(0, len(callers), 256):
-            hits = (queries[at : at + 256] @ x.T >= least) & (callers[at : at + 256, None] != names)
-            rows, met = n + at + np.flatnonzero(hits.any(1)), np.flatnonzero(hits.any(0))
-            near = hits[np.ix_(rows - n - at, met)].astype(float)
-            links[rows] = near @ counted[met]
-            reached[rows] = near @ member[met] > 0
-            reached[met] |= near.T @ member[rows] > 0
-            q, v = np.nonzero(near)
-            yield rows[q], met[v]
-
-    both = np.concatenate([names, callers])
-    root = both[_least_linked(len(both), pairs())]
-    found = np.flatnonzero(reached.any(1))
-    onward = pd.Series([places[r] for r in (reached & ~member)[found]], dtype=object)
-    return pd.DataFrame({"first": both[found], "links": links[found], "root": root[found], "shards": onward})
+        for at in range(0, len(queries), 128):
+            hits = graph.within(queries[at : at + 128], starts[at : at + 128], least)
+            rows = first + np.arange(at, at + len(hits))
+            hits &= both[rows][:, None] != names
+            links[rows] = hits @ at_home
+            q, v = np.nonzero(hits)
+            q = rows[q]
+            via[q[:, None], column[v]] = v[:, None]
+            via[v[:, None], column[q]] = q[:, None]
+            yield q, v
 
+    root = both[_least_linked(len(both), pairs())]
+    found = np.flatnonzero((via >= 0).any(1))
+    via[np.arange(len(lists))[:, None], column] = -1
+    onward = [np.flatnonzero(via[row] >= 0) for row in found]
+    return pd.DataFrame({"node": both[found], "links": links[found], "root": root[found], "shards": [places[o] for o in onward],
+                         "via": [both[via[row, o]] for row, o in zip(found, onward, strict=True)]})
 
-def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", shard_size: int = 2000,
-                 overlap: int = 4, most_sampled: int = 20_000, most_guests: int = 10_000) -> DataFrame:
-    """One row per row of ``rows``: key, n_links, component_id, kept.
 
-    ``n_links`` counts the other vectors found with cosine at least ``least``; ``component_id`` is the
-    smallest key reachable over links. Vectors that are null, zero or hold null or non-finite
-    components have no links. Equal vectors are searched once and counted as often as they occur.
-    The centres are fitted on at most ``most_sampled`` vectors; every vector is indexed and searched.
-    One task compares at most about ``most_guests`` visiting vectors with a shard; more are spread over several.
-    """
-    table = stored(rows.select(F.col(key).alias("id"), F.when(_is_sound(vector), F.col(vector)).alias("vector")), "vectors")
-    classes = stored(table.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("size")), "vector-classes")
+def _found_links(classes: DataFrame, least: float, shard_size: int, overlap: int, most_sampled: int, most_guests: int) -> DataFrame:
+    """(node, links, root) parts of what the search of all classes in the united graph finds; links add up by node."""
     dealt = stored(_dealt(classes, shard_size, overlap, most_sampled), "dealt-vectors")
-    members = dealt.select(F.explode("shards").alias("shard"), "shards", "first", "size", "vector")
+    members = dealt.select(F.explode("shards").alias("shard"), "shards", "node", "size", "vector")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("first")
-        names = shard["first"].to_numpy()
+        shard = shard.sort_values("node")
+        names = shard["node"].to_numpy()
         graph = pruned_graph(unit_rows(shard["vector"]).astype(np.float32))
-        return pd.DataFrame({"first": names, "after": [names[g[g >= 0]] for g in graph]})
-
-    lists = members.groupBy("shard").applyInPandas(build, "first long, after array<long>")
-    united = stored(lists.groupBy("first").agg(F.array_distinct(F.flatten(F.collect_list("after"))).alias("after")), "vector-graph")
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("first")
-        names = shard["first"].to_numpy()
-        own = [np.searchsorted(names, a).clip(max=len(names) - 1) for a in shard["after"]]
-        own = [i[names[i] == a] for i, a in zip(own, shard["after"], strict=True)]
-        graph = np.full((len(names), max(1, *map(len, own))), -1, np.int32)
-        for row, after in enumerate(own):
-            graph[row, : len(after)] = after
-        return _compare(shard, shard[meets_another(unit_rows(shard["vector"]).astype(np.float32), graph, least - 1e-5)], least)
-
-    schema = "first long, links long, root long, shards array<int>"
-    found = latest = stored(members.join(united, "first").groupBy("shard").applyInPandas(search, schema), "vector-links")
-    visited = members.select("first", "shard")
+        return pd.DataFrame({"node": names, "after": [names[g[g >= 0]] for g in graph]})
+
+    lists = members.groupBy("shard").applyInPandas(build, "node long, after array<long>")
+    united = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("after"))).alias("after")), "vector-graph")
+    members = members.join(united, "node")
+    found = latest = stored(members.groupBy("shard").applyInPandas(lambda shard: _search(shard, None, least), FOUND), "vector-links")
+    visited = members.select("node", "shard")
     while True:
-        visits = latest.select("first", F.explode("shards").alias("shard")).distinct().join(visited, ["first", "shard"], "left_anti")
-        visits = stored(visits, "shard-visits")
+        visits = latest.select("node", F.inline(F.arrays_zip("shards", "via"))).groupBy("node", F.col("shards").alias("shard")).agg(F.max("via").alias("via"))
+        visits = stored(visits.join(visited, ["node", "shard"], "left_anti"), "shard-visits")
         if visits.isEmpty():
-            break
-        visited = visited.unionByName(visits)
+            return found.select("node", "links", "root")
+        visited = visited.unionByName(visits.select("node", "shard"))
         parts = visits.groupBy("shard").agg(F.ceil(F.count("*") / most_guests).cast("long").alias("parts"))
-        guests = visits.join(parts, "shard").join(dealt, "first").select(
-            F.col("shard").alias("to"), F.pmod(F.xxhash64("first"), "parts").alias("part"), *(F.col(c).alias(c) for c in ("first", "shards", "vector")))
+        guests = visits.join(parts, "shard").join(dealt, "node").select(
+            F.col("shard").alias("to"), F.pmod(F.xxhash64("node"), "parts").alias("part"), *(F.col(c).alias(c) for c in ("node", "via", "shards", "vector")))
         hosts = members.join(parts, "shard").select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                                                    "shards", "first", "size", "vector")
+                                                    "shards", "node", "size", "vector", "after")
         latest = stored(hosts.groupBy("shard", "part").cogroup(guests.groupBy("to", "part")).applyInPandas(
-            lambda shard, asked: _compare(shard, asked, least), schema), "vector-links")
+            lambda shard, asked: _search(shard, asked, least), FOUND), "vector-links")
         found = found.unionByName(latest)
 
-    groups = connected_components(found.where("first != root").select(F.col("first").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("first").agg(F.sum("links").alias("links"))
-    counts = classes.join(links, "first", "left").join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    counts = stored(counts, "vector-counts")
-    return table.join(counts, F.col("vector") == F.col("same"), "left").select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("component_id", "id").eqNullSafe(F.col("id")).alias("kept"))
 
+def audit_recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 4000) -> float:
+    """Mean share of its true links that a vector with links had found, 1.0 where no vector asked has any.
 
-def audit_recall(rows: DataFrame, links: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", queries: int = 200) -> float:
-    """Share of true links that ``links`` counts, by comparing up to ``queries`` linked or random vectors with all others."""
-    chosen = (rows.where(_is_sound(vector)).orderBy(F.xxhash64(key)).select(F.col(key).alias("id"), F.col(vector).alias("vector"))
-              .limit(queries).collect())
+    At most ``queries`` classes (node, size, vector), chosen by hash, are compared with all others. ``links`` has
+    the links found (node, links), without those between equal vectors.
+    """
+    chosen = hashed_share(classes.select("node", "vector"), "vector", queries).orderBy(F.xxhash64("vector"), "vector").limit(queries).collect()
     if not chosen:
         return 1.0
-    asked = unit_rows([r["vector"] for r in chosen])
+    nodes, asked = np.array([r["node"] for r in chosen]), unit_rows([r["vector"] for r in chosen])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                hits = (asked @ unit_rows(batch.column("vector").to_pylist()).T >= least).sum(1)
-                yield pa.RecordBatch.from_arrays([pa.array([r["id"] for r in chosen]), pa.array(hits.astype(np.int64))], ["id", "hits"])
-
-    true = rows.where(_is_sound(vector)).select(F.col(vector).alias("vector")).mapInArrow(count, "id long, hits long").groupBy("id").agg((F.sum("hits") - 1).alias("true"))
-    both = true.join(links, F.col("id") == F.col(key)).agg(F.sum(F.least("true", "n_links")), F.sum("true")).first()
-    return both[0] / both[1] if both[1] else 1.0
+        true = np.zeros(len(nodes))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                hits = asked @ unit_rows(batch.column("vector").to_pylist()).T >= least
+                hits &= nodes[:, None] != batch.column("node").to_numpy(zero_copy_only=False)
+                true += hits @ batch.column("size").to_numpy(zero_copy_only=False)
+        some = np.flatnonzero(true)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(true[some].astype(np.int64))], ["node", "true"])
+
+    true = classes.select("node", "size", "vector").mapInArrow(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
+    share = true.join(links, "node", "left").agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true"))).first()[0]
+    return 1.0 if share is None else share
+
+
+def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding", shard_size: int = 2000,
+                 overlap: int = 6, most_sampled: int = 20_000, most_guests: int = 10_000, recall: float = 0.95) -> DataFrame:
+    """One row per row of ``rows``: key, n_links, component_id, kept.
+
+    ``n_links`` counts the other vectors found with cosine at least ``least``; ``component_id`` is the
+    smallest key reachable over links. Vectors that are null, zero or hold null or non-finite
+    components have no links. Equal vectors are searched once and counted as often as they occur.
+    Rows that share a key, or have none, are vectors of their own and count as such; a component's smallest
+    key is null only where all its keys are.
+
+    The centres are fitted on at most ``most_sampled`` vectors; every vector is indexed and searched, in the
+    shards of its ``overlap`` nearest centres. While the audited share of links found stays below ``recall``, the
+    overlap is doubled, up to all shards.
+    One task compares at most about ``most_guests`` visiting vectors with a shard; more are spread over several.
+    """
+    table = stored(rows.select(F.col(key).alias("id"), F.when(_is_sound(vector), F.col(vector)).alias("vector")), "vectors")
+    classes = table.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
+    shards = max(1, round(classes.count() / shard_size))
+    while True:
+        found = _found_links(classes, least, shard_size, overlap, most_sampled, most_guests)
+        links = stored(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
+        if overlap >= shards or audit_recall(classes, links, least) >= recall:
+            break
+        overlap *= 2
+
+    groups = connected_components(found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+    joined = stored(classes.join(links, "node", "left").join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select(
+        "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")), "vector-groups")
+    least_keys = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    counts = stored(joined.join(least_keys, "component").select(F.col("vector").alias("same"), "n_links", "component_id"), "vector-counts")
+    own = F.when(F.col("same").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    return table.join(counts, F.col("vector") == F.col("same"), "left").select(
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept"))

@@ -102,7 +102,35 @@ def test_vector_links_match_full_search(spark):
     assert all(found[i]["n_links"] <= t for i, t in zip(ids, true, strict=True))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (900, 901, 902, 903))
     assert found[904]["component_id"] == found[5]["component_id"] and not found[904]["kept"]
-    assert vector_links.audit_recall(rows, links) >= 0.9
+
+
+def test_keys_that_repeat_or_lack_are_vectors_of_their_own(spark):
+    a, b, c = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = spark.createDataFrame([(7, a), (7, b), (None, b), (7, c), (None, [0.0, 1.0, 0.0]), (3, None), (9, a)], "vec_id long, embedding array<double>")
+    found = sorted((tuple(r) for r in vector_links.link_vectors(rows).collect()), key=str)
+    assert found == sorted([(7, 3, 7, True), (7, 3, 7, True), (None, 3, 7, False), (7, 0, 7, True), (None, 0, None, True), (3, 0, 3, True),
+                            (9, 3, 7, False)], key=str)
+
+
+def test_search_widens_until_lone_pairs_are_found(spark):
+    rng = np.random.default_rng(4)
+    x = vector_links.unit_rows(rng.normal(size=(1500, 48)))
+    y = x + vector_links.unit_rows(rng.normal(size=x.shape)) * 0.42
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([x, y]).tolist())), "vec_id long, embedding array<double>")
+    unit = vector_links.unit_rows(np.concatenate([x, y]))
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    share = []
+    for wanted in (0.0, 0.95):
+        links = vector_links.link_vectors(rows, shard_size=50, overlap=1, recall=wanted)
+        share.append(links.agg({"n_links": "sum"}).first()[0] / true.sum())
+    assert share[0] < 0.9 and 0.94 <= share[1] <= 1
+
+
+def test_audit_counts_missing_links(spark):
+    classes = spark.createDataFrame([(0, 2, [1.0, 0.0]), (1, 1, [1.0, 0.1]), (2, 5, [0.0, 1.0])], "node long, size long, vector array<double>")
+    for links, share in (([(0, 1), (1, 2)], 1.0), ([(1, 1)], 0.25), ([(2, 9)], 0.0)):
+        assert vector_links.audit_recall(classes, spark.createDataFrame(links, "node long, links long"), 0.9) == share
+    assert vector_links.audit_recall(classes.where("node = 2"), spark.createDataFrame([], "node long, links long"), 0.9) == 1.0
 
 
 def test_links_of_a_group_that_covers_many_shards(spark):
