@@ -216,8 +216,10 @@ def _search(shard: pd.DataFrame, guests: pd.DataFrame | None, least: float) -> p
     found = np.flatnonzero((via >= 0).any(1))
     via[np.arange(len(lists))[:, None], column] = -1
     onward = [np.flatnonzero(via[row] >= 0) for row in found]
-    return pd.DataFrame({"node": both[found], "links": links[found], "root": root[found], "shards": [places[o] for o in onward],
-                         "via": [both[via[row, o]] for row, o in zip(found, onward, strict=True)]})
+    # Lists need the object type, also where there are none.
+    shards = pd.Series([places[o] for o in onward], dtype=object)
+    matches = pd.Series([both[via[row, o]] for row, o in zip(found, onward, strict=True)], dtype=object)
+    return pd.DataFrame({"node": both[found], "links": links[found], "root": root[found], "shards": shards, "via": matches})
 
 
 def _found_links(classes: DataFrame, least: float, shard_size: int, overlap: int, most_sampled: int, most_guests: int) -> DataFrame:

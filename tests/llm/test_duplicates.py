@@ -104,6 +104,11 @@ def test_vector_links_match_full_search(spark):
     assert found[904]["component_id"] == found[5]["component_id"] and not found[904]["kept"]
 
 
+def test_vectors_without_any_link(spark):
+    rows = spark.createDataFrame([(i, [float(i == j) for j in range(5)]) for i in range(5)], "vec_id long, embedding array<double>")
+    assert sorted(tuple(r) for r in vector_links.link_vectors(rows).collect()) == [(i, 0, i, True) for i in range(5)]
+
+
 def test_keys_that_repeat_or_lack_are_vectors_of_their_own(spark):
     a, b, c = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
     rows = spark.createDataFrame([(7, a), (7, b), (None, b), (7, c), (None, [0.0, 1.0, 0.0]), (3, None), (9, a)], "vec_id long, embedding array<double>")
