@@ -89,42 +89,48 @@ class ShardGraph:
         self.begins = np.searchsorted(edges // len(x), np.arange(len(x) + 1))
         self.medoid = int(np.argmax(x @ x.mean(0)))
 
-    def _visit(self, queries: np.ndarray, sims: np.ndarray, q: np.ndarray, v: np.ndarray) -> None:
-        """Measure the neighbours of places ``v`` that the queries ``q`` have not seen yet."""
-        for at in range(0, len(q), 20_000):
-            rows, places = q[at : at + 20_000], v[at : at + 20_000]
-            degrees = self.begins[places + 1] - self.begins[places]
-            edge = np.arange(degrees.sum()) + np.repeat(self.begins[places] - np.cumsum(degrees) + degrees, degrees)
-            new = np.zeros(sims.shape, bool)
-            new[np.repeat(rows, degrees), self.ahead[edge]] = True
-            self._measure(queries, sims, *np.nonzero(new & (sims == UNSEEN)))
-
-    def _measure(self, queries: np.ndarray, sims: np.ndarray, q: np.ndarray, v: np.ndarray) -> None:
-        for at in range(0, len(q), 50_000):
-            rows, places = q[at : at + 50_000], v[at : at + 50_000]
-            sims[rows, places] = np.einsum("ij,ij->i", queries[rows], self.x[places])
-
-    def within(self, queries: np.ndarray, starts: np.ndarray, least: float, walk: int = 24) -> np.ndarray:
+    def _lists(self, q: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query, neighbour) for all neighbours of the places ``v``, each looked up for the query beside it in ``q``."""
+        degrees = self.begins[v + 1] - self.begins[v]
+        edge = np.arange(degrees.sum()) + np.repeat(self.begins[v] - np.cumsum(degrees) + degrees, degrees)
+        return np.repeat(q, degrees), self.ahead[edge]
+
+    def within(self, queries: np.ndarray, starts: np.ndarray, least: float, walk: int = 8) -> np.ndarray:
         """Whether each query (row) has been found within cosine ``least`` of each vector of the shard (column).
 
         A search begins at the medoid and at the query's place in ``starts``. It expands the closest vector not yet
-        expanded, ``walk`` times, and every vector in range, however many there are.
+        expanded, ``walk`` times, and then every vector in range, however many there are. A query whose vectors in
+        range have more neighbours than the shard has vectors is compared with all of them at once.
         """
-        sims, expanded = np.full((len(queries), len(self.x)), UNSEEN), np.zeros((len(queries), len(self.x)), bool)
-        every = np.arange(len(queries))
-        self._measure(queries, sims, every, np.full(len(queries), self.medoid))
-        self._measure(queries, sims, every, starts)
+        # ``ahead`` holds the cosines of the vectors met but not yet expanded.
+        sims = np.full((len(queries), len(self.x)), UNSEEN)
+        ahead, every = sims.copy(), np.arange(len(queries))
+
+        def measure(q: np.ndarray, v: np.ndarray) -> None:
+            new = sims[q, v] == UNSEEN
+            q, v = q[new], v[new]
+            for at in range(0, len(q), 50_000):
+                rows, places = q[at : at + 50_000], v[at : at + 50_000]
+                sims[rows, places] = ahead[rows, places] = np.einsum("ij,ij->i", queries[rows], self.x[places])
+
+        measure(every, np.full(len(queries), self.medoid))
+        measure(every, starts)
+        for _ in range(walk):
+            closest = np.argmax(ahead, axis=1)
+            go = np.flatnonzero(ahead[every, closest] > UNSEEN)
+            ahead[go, closest[go]] = UNSEEN
+            measure(*self._lists(go, closest[go]))
         while True:
-            go = (sims >= least) & ~expanded
-            if walk > 0:
-                closest = np.argmax(np.where(expanded, UNSEEN, sims), axis=1)
-                go[every, closest] |= (sims[every, closest] > UNSEEN) & ~expanded[every, closest]
-                walk -= 1
-            q, v = np.nonzero(go)
+            q, v = np.nonzero(ahead >= least)
             if not len(q):
                 return sims >= least
-            expanded |= go
-            self._visit(queries, sims, q, v)
+            ahead[q, v] = UNSEEN
+            reach = np.bincount(q, self.begins[v + 1] - self.begins[v], len(queries))
+            wide = reach > len(self.x)
+            if wide.any():
+                sims[wide], ahead[wide] = queries[wide] @ self.x.T, UNSEEN
+            few = ~wide[q]
+            measure(*self._lists(q[few], v[few]))
 
 
 def _least_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -152,10 +158,9 @@ def _is_sound(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _dealt(classes: DataFrame, shard_size: int, overlap: int, most_sampled: int) -> DataFrame:
+def _dealt(classes: DataFrame, shards: int, overlap: int, most_sampled: int) -> DataFrame:
     """(shards, node, size, vector): each class with its ``overlap`` nearest shards, its home at the front."""
     spark = classes.sparkSession
-    shards = max(1, round(classes.count() / shard_size))
     sample = hashed_share(classes.select("vector"), "vector", most_sampled)
     rows = sample.orderBy(F.xxhash64("vector"), "vector").limit(most_sampled).collect()
     centres = spark.sparkContext.broadcast(cluster_centres(unit_rows([r["vector"] for r in rows]), shards) if rows else np.zeros((1, 1)))
@@ -222,9 +227,9 @@ def _search(shard: pd.DataFrame, guests: pd.DataFrame | None, least: float) -> p
     return pd.DataFrame({"node": both[found], "links": links[found], "root": root[found], "shards": shards, "via": matches})
 
 
-def _found_links(classes: DataFrame, least: float, shard_size: int, overlap: int, most_sampled: int, most_guests: int) -> DataFrame:
+def _found_links(classes: DataFrame, least: float, shards: int, overlap: int, most_sampled: int, most_guests: int) -> DataFrame:
     """(node, links, root) parts of what the search of all classes in the united graph finds; links add up by node."""
-    dealt = stored(_dealt(classes, shard_size, overlap, most_sampled), "dealt-vectors")
+    dealt = stored(_dealt(classes, shards, overlap, most_sampled), "dealt-vectors")
     members = dealt.select(F.explode("shards").alias("shard"), "shards", "node", "size", "vector")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -292,16 +297,17 @@ def link_vectors(rows: DataFrame, least: float = 0.9, key: str = "vec_id", vecto
     key is null only where all its keys are.
 
     The centres are fitted on at most ``most_sampled`` vectors; every vector is indexed and searched, in the
-    shards of its ``overlap`` nearest centres. While the audited share of links found stays below ``recall``, the
-    overlap is doubled, up to all shards.
+    shards of its ``overlap`` nearest centres, which hold about ``shard_size`` vectors each. While the audited
+    share of links found stays below ``recall``, the overlap is doubled, up to all shards, and the shards grow with it.
     One task compares at most about ``most_guests`` visiting vectors with a shard; more are spread over several.
     """
     table = stored(rows.select(F.col(key).alias("id"), F.when(_is_sound(vector), F.col(vector)).alias("vector")), "vectors")
     classes = table.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("size"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
-    shards = max(1, round(classes.count() / shard_size))
+    count = classes.count()
+    shards = round(count * overlap / shard_size) if count > shard_size else 1
     while True:
-        found = _found_links(classes, least, shard_size, overlap, most_sampled, most_guests)
+        found = _found_links(classes, least, shards, overlap, most_sampled, most_guests)
         links = stored(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
         if overlap >= shards or audit_recall(classes, links, least) >= recall:
             break
