@@ -85,9 +85,31 @@ def join_dataset(players: DataFrame, history: DataFrame, clubs: DataFrame, fixtu
     return joined.select(*columns)
 
 
+def as_played(dataset: DataFrame, teams: DataFrame) -> DataFrame:
+    """The dataset with each player's club and price at the time of the match instead of today's.
+
+    The club is the side of the fixture that the player was on, and the price the one of that match, so form
+    built on the result credits a transferred player's past to the former club. A match that does not say
+    which side or price keeps today's. The club table is dimension-sized.
+    """
+    clubs = teams.select(F.col("id").alias("team_id"), F.col("code").alias("team_code"),
+                         F.col("name").alias("team_name"), F.col("short_name").alias("team_name_short"))
+    side = F.when(F.col("was_home"), F.col("team_h")).when(~F.col("was_home"), F.col("team_a"))
+    played = dataset.withColumns({"team_id": F.coalesce(side, "team_id"), "now_cost": F.coalesce("value", "now_cost")})
+    return played.drop("team_code", "team_name", "team_name_short").join(clubs, "team_id", "left").select(*dataset.columns)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 DATASET_SQL = f"""
 WITH {rs.DATASET_CTES}
 SELECT * FROM ds
 """
+
+DATASET_AS_PLAYED_SQL = f"""
+WITH {rs.DATASET_CTES},
+     p AS (SELECT *, coalesce(CASE WHEN was_home THEN team_h WHEN NOT was_home THEN team_a END, team_id) AS club FROM ds)
+SELECT p.* EXCLUDE (club) REPLACE (p.club AS team_id, coalesce(p.value, p.now_cost) AS now_cost, t.code AS team_code,
+                                   t.name AS team_name, t.short_name AS team_name_short)
+FROM p LEFT JOIN teams t ON t.id = p.club
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from squadcraft.operators import (
     audits, calendar, features, forecasts, histories, lineups, managers, model, requests, rolling, season, selection,
 )
-from squadcraft.operators.dataset import build_dataset
+from squadcraft.operators.dataset import as_played, build_dataset
 from squadcraft.operators.snapshots import current_players as _current_players
 from squadcraft.operators.snapshots import latest_picks_per_entry
 from squadcraft.operators import snapshots as snapshot_ops
@@ -119,6 +119,12 @@ def fetch_league_data(spark, root):
     return jobs.run_ingest(_league(spark, root), table_dir(spark, "ingest", root))
 
 
+def dataset_as_played(spark, root):
+    """The player-match dataset with every player's club and price at the time of the match."""
+    lg = _league(spark, root)
+    return as_played(build_dataset(lg.elements, lg.summaries, lg.teams, lg.fixtures), lg.teams)
+
+
 def league_counts(spark, root):
     return audits.league_counts(_league(spark, root).elements)
 
