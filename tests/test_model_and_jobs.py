@@ -118,3 +118,12 @@ def test_tuning_chooses_the_smallest_error(spark, league):
     # The error of a shorter candidate is that of a model trained with its rounds.
     short = jobs.run_backtest(ds, f"{folder}/short", max_iter=2, max_depth=3)
     assert short.agg(F.avg((F.col("predicted_points") - F.col("total_points")) ** 2)).first()[0] == pytest.approx(found[1].error, rel=1e-6)
+
+
+def test_partitions_do_not_change_the_trees(spark):
+    """Made-up rows with points of many digits, whose plain sums would depend on how the rows are dealt out."""
+    rows = spark.range(30_000).select(F.col("id").alias("player_id"), F.lit(1).alias("fixture_id"), (F.col("id") % 701 / 7).alias("form"),
+                                      F.when(F.col("id") % 3 > 0, F.col("id") % 53 / 3).alias("rest"))
+    rows = rows.withColumn("total_points", F.sin("form") * 5 + F.coalesce("rest", F.lit(0.7)) / 3)
+    one, many = (model.train_points_model(rows.repartition(n), features=["form", "rest"], max_iter=3) for n in (1, 13))
+    assert one == many
