@@ -112,46 +112,49 @@ def own_team_form(dataset: DataFrame) -> DataFrame:
     )
 
 
-def _as_opponent(df: DataFrame, keys: dict[str, str], suffix: str) -> DataFrame:
-    """Rename a club form table so it joins to the opponent side of a player match."""
-    renamed = [F.col(src).alias(dst) for src, dst in keys.items()]
-    feats = [F.col(n).alias(n + OPPONENT_TAG) for n in names(TEAM_STATS, suffix)]
-    return df.select(*renamed, *feats)
+def _club_forms(dataset: DataFrame, period: int) -> DataFrame:
+    """One row per (club, gameweek) with its form overall, and by venue and by position as maps."""
+    rollup = team_match_rollup(dataset)
+
+    def by(form: DataFrame, key: str, suffix: str, name: str) -> DataFrame:
+        entry = F.struct(key, F.struct(*names(TEAM_STATS, suffix, period)))
+        return form.where(F.col(key).isNotNull()).groupBy("team_id", "gameweek").agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+    club = ["team_id", "gameweek"]
+    return (
+        team_form(rollup, period).select(*club, F.struct(*names(TEAM_STATS, TEAM_SUFFIX, period)).alias("overall"))
+        .join(by(team_venue_form(rollup, period), "was_home", TEAM_VENUE_SUFFIX, "venues"), club, "left")
+        .join(by(team_position_form(team_position_rollup(dataset), period), "element_type", TEAM_POSITION_SUFFIX, "positions"), club, "left")
+    )
 
 
 def feature_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
     """Base columns plus the 52 rolling features of every player match.
 
-    Both kinds of player form are windows over one shuffle by player. Club form tables are small
-    (clubs x gameweeks) and attached by left joins on (club, gameweek[, venue or position]).
+    The forms of a club in a gameweek are gathered in one row, so a match meets its two clubs in two joins. They
+    come before the player form, while the rows are narrow; both kinds of that are windows over one shuffle by player.
     """
-    players = dataset.select(
-        *BASE_COLUMNS, *EXTRA_COLUMNS,
-        *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
-        *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX))
-    rollup = team_match_rollup(dataset)
-    pos_rollup = team_position_rollup(dataset)
-    tform = team_form(rollup, period)
-    tvenue = team_venue_form(rollup, period)
-    tpos = team_position_form(pos_rollup, period)
-    opp_form = _as_opponent(tform, {"team_id": "opponent_team", "gameweek": "gameweek"}, TEAM_SUFFIX)
+    forms = _club_forms(dataset, period)
+
+    def columns(form: F.Column, suffix: str, tag: str = "") -> list[F.Column]:
+        return [form[n].alias(n + tag) for n in names(TEAM_STATS, suffix, period)]
+
+    own = forms.select("team_id", "gameweek", F.col("overall").alias("own"), F.col("venues").alias("own_venues"))
+    other = forms.select(F.col("team_id").alias("opponent_team"), "gameweek", F.col("overall").alias("other"), "venues", "positions")
+    inputs = list(dict.fromkeys([*BASE_COLUMNS, *EXTRA_COLUMNS, *PLAYER_STATS]))
+    met = dataset.select(*inputs).join(own, ["team_id", "gameweek"], "left").select(
+        *inputs, *columns(F.col("own"), TEAM_SUFFIX), *columns(F.try_element_at("own_venues", "was_home"), TEAM_VENUE_SUFFIX))
     # The opponent's venue is the other side of the player's venue.
-    opp_venue = _as_opponent(
-        tvenue.withColumn("was_home", ~F.col("was_home")),
-        {"team_id": "opponent_team", "gameweek": "gameweek", "was_home": "was_home"}, TEAM_VENUE_SUFFIX,
-    )
-    opp_pos = _as_opponent(
-        tpos, {"team_id": "opponent_team", "gameweek": "gameweek", "element_type": "element_type"},
-        TEAM_POSITION_SUFFIX,
-    )
-    return (
-        players.join(tform, ["team_id", "gameweek"], "left")
-        .join(tvenue, ["team_id", "gameweek", "was_home"], "left")
-        .join(opp_form, ["opponent_team", "gameweek"], "left")
-        .join(opp_venue, ["opponent_team", "gameweek", "was_home"], "left")
-        .join(opp_pos, ["opponent_team", "gameweek", "element_type"], "left")
-        .select(*BASE_COLUMNS, *EXTRA_COLUMNS, *rolling_feature_names(period))
-    )
+    met = met.join(other, ["opponent_team", "gameweek"], "left").select(
+        *met.columns, *columns(F.col("other"), TEAM_SUFFIX, OPPONENT_TAG),
+        *columns(F.try_element_at("venues", ~F.col("was_home")), TEAM_VENUE_SUFFIX, OPPONENT_TAG),
+        *columns(F.try_element_at("positions", "element_type"), TEAM_POSITION_SUFFIX, OPPONENT_TAG))
+    clubs = [c for c in met.columns if c not in inputs]
+    return met.select(
+        *BASE_COLUMNS, *EXTRA_COLUMNS, *clubs,
+        *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
+        *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX),
+    ).select(*BASE_COLUMNS, *EXTRA_COLUMNS, *rolling_feature_names(period))
 
 
 def rolling_feature_names(period: int = PERIOD) -> list[str]:

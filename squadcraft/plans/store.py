@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadcraft.session import new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -88,3 +90,13 @@ def read_all(spark: SparkSession, table_dir: str) -> DataFrame:
     if not names:
         raise FileNotFoundError(f"no complete version under {table_dir}")
     return spark.read.parquet(*[f"{table_dir}/{n}" for n in names])
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """The rows stored once in a folder of their own, for a result that several steps read.
+
+    Stored columns are compressed and read singly, unlike those of a checkpoint, which also computes its rows twice.
+    """
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
