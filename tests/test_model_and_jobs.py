@@ -127,3 +127,17 @@ def test_partitions_do_not_change_the_trees(spark):
     rows = rows.withColumn("total_points", F.sin("form") * 5 + F.coalesce("rest", F.lit(0.7)) / 3)
     one, many = (model.train_points_model(rows.repartition(n), features=["form", "rest"], max_iter=3) for n in (1, 13))
     assert one == many
+
+
+def test_a_tree_takes_one_pass_per_level(spark):
+    rows = spark.range(3000).select(F.col("id").alias("player_id"), F.lit(1).alias("fixture_id"), (F.col("id") % 701 / 7).alias("form"))
+    rows = rows.withColumn("total_points", F.sin("form") * 5).cache()
+
+    def passes(trees: int) -> int:
+        group = f"fit-{trees}"
+        spark.sparkContext.setJobGroup(group, group)
+        model.train_points_model(rows, features=["form"], max_iter=trees, max_depth=3)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    passes(1)
+    assert passes(9) - passes(2) == 7 * 3
