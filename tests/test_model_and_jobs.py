@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,19 @@ def test_a_tree_takes_one_pass_per_level(spark):
 
     passes(1)
     assert passes(9) - passes(2) == 7 * 3
+
+
+def test_tuning_fits_side_by_side(spark, league, monkeypatch):
+    ds = build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
+    both, train, waited = threading.Barrier(2, timeout=60), model.train_points_model, []
+
+    def meet(rows, **params):
+        if len(waited) < 2:
+            waited.append(params)
+            both.wait()
+        return train(rows, **params)
+
+    monkeypatch.setattr(model, "train_points_model", meet)
+    settings = [jobs.Setting(2, 0.1, 2), jobs.Setting(2, 0.5, 2)]
+    assert jobs.run_tuning(ds, tempfile.mkdtemp(prefix="tuning-"), settings).count() == 2
+    assert not both.broken and both.n_waiting == 0
