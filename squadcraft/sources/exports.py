@@ -41,11 +41,11 @@ _FORMAT = {
 
 
 def write_export(table: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
-    """Write a table as CSV files with a header line: null as nothing, empty text as a pair of quotes.
+    """Write a table as gzipped CSV files with a header line: null as nothing, empty text as a pair of quotes.
 
     Files with line breaks in their texts are read one per task, so a file takes ``rows_per_file`` rows at most.
     """
-    table.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
+    table.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file, compression="gzip").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, columns: str, line_breaks: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV exports lose nothing; the best line-up equals an exhaustive search."""
 
 import itertools
+import os
 import tempfile
 
 import numpy as np
@@ -19,6 +20,7 @@ def test_texts_survive(spark):
     rows = [(i, t, i / 3, t, 2**62 + i) for i, t in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "n int, name string, share double, note string, big long")
     write_export(table.select("note", "big", "n", "share", "name").repartition(3), f"{folder}/t.csv", rows_per_file=2)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(f"{folder}/t.csv") if f.startswith("part-"))
     found = read_export(spark, f"{folder}/t.csv", "n int, name string, share double, note string, big long")
     assert found.schema == table.schema
     assert sorted(tuple(r) for r in found.collect()) == rows

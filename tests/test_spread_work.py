@@ -30,3 +30,12 @@ def test_ownership_keeps_no_managers_apart(spark, data_dir):
     found = effective_ownership(League(spark, os.path.join(data_dir, "sf0.001")).picks)
     groups = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [league_id" in line]
     assert groups and not any("entry#" in line for line in groups)
+
+
+def test_matches_do_not_move_for_their_club(spark, data_dir):
+    league = League(spark, os.path.join(data_dir, "sf0.001"))
+    plan = build_dataset(league.elements, league.summaries, league.teams, league.fixtures)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    start = next(i for i, line in enumerate(plan) if "Join Inner" in line and "team_code#" in line)
+    end = next((i for i in range(start + 1, len(plan)) if depth[i] <= depth[start]), len(plan))
+    assert not any("history#" in line for line in plan[start:end])
