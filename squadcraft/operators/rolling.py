@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Player match stats rolled into form features, in feature order.
@@ -21,6 +21,14 @@ PLAYER_STATS = [
 # Club stats rolled into club form features, in feature order.
 TEAM_STATS = ["expected_goals", "expected_goals_conceded", "goals_scored", "goals_conceded"]
 
+# Rows that one task sorts at most, unless a single group has more.
+ROWS_PER_TASK = 100_000
+
+
+def window_tasks(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to deal ``rows`` for windows, so that a task's memory doesn't grow with the table."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+
 
 def rolling_name(stat: str, period: int, suffix: str = "") -> str:
     """Feature name of a rolling mean; an empty suffix leaves the trailing underscore."""

@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from squadcraft.operators.features import FEATURE_INPUTS, feature_table
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.lineups import effective_ownership
-from squadcraft.plans import store
+from squadcraft.operators import rolling
+from squadcraft.plans import catalog, store
 from squadcraft.sources.landed import League
 
 
@@ -39,3 +41,16 @@ def test_matches_do_not_move_for_their_club(spark, data_dir):
     start = next(i for i, line in enumerate(plan) if "Join Inner" in line and "team_code#" in line)
     end = next((i for i in range(start + 1, len(plan)) if depth[i] <= depth[start]), len(plan))
     assert not any("history#" in line for line in plan[start:end])
+
+
+@pytest.mark.parametrize("name", ["player_rolling_form", "player_venue_form", "lagged_player_form"])
+def test_more_matches_make_more_tasks_not_larger_ones(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 100)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with tables too large to be sent to every task
+    try:
+        found = getattr(catalog, name)(spark, os.path.join(data_dir, "sf0.001"))
+        assert found.rdd.getNumPartitions() >= found.count() // 100
+    finally:
+        spark.conf.set(limit, before)
