@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadcraft.operators.rolling import (
-    PLAYER_STATS, TEAM_STATS, rolling_form, rolling_means, rolling_name,
+    PLAYER_STATS, TEAM_STATS, rolling_form, rolling_means, rolling_name, window_tasks,
 )
 from squadcraft.sources import reference_sql as rs
 
@@ -150,7 +150,8 @@ def feature_table(dataset: DataFrame, period: int = PERIOD) -> DataFrame:
         *columns(F.try_element_at("venues", ~F.col("was_home")), TEAM_VENUE_SUFFIX, OPPONENT_TAG),
         *columns(F.try_element_at("positions", "element_type"), TEAM_POSITION_SUFFIX, OPPONENT_TAG))
     clubs = [c for c in met.columns if c not in inputs]
-    return met.select(
+    by_player = met.repartition(window_tasks(dataset.sparkSession, dataset.count()), "player_id")
+    return by_player.select(
         *BASE_COLUMNS, *EXTRA_COLUMNS, *clubs,
         *rolling_means(["player_id"], period, PLAYER_STATS, PLAYER_SUFFIX),
         *rolling_means(["player_id", "was_home"], period, PLAYER_STATS, PLAYER_VENUE_SUFFIX),

@@ -43,7 +43,7 @@ def test_matches_do_not_move_for_their_club(spark, data_dir):
     assert not any("history#" in line for line in plan[start:end])
 
 
-@pytest.mark.parametrize("name", ["player_rolling_form", "player_venue_form", "lagged_player_form"])
+@pytest.mark.parametrize("name", ["player_rolling_form", "player_venue_form", "lagged_player_form", "feature_table"])
 def test_more_matches_make_more_tasks_not_larger_ones(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(rolling, "ROWS_PER_TASK", 100)
     limit = "spark.sql.autoBroadcastJoinThreshold"
