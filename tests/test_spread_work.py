@@ -9,6 +9,7 @@ from squadcraft.operators.features import FEATURE_INPUTS, feature_table
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.lineups import effective_ownership
 from squadcraft.operators import rolling
+from squadcraft.operators.season import past_pools
 from squadcraft.plans import catalog, store
 from squadcraft.sources.landed import League
 
@@ -54,3 +55,10 @@ def test_more_matches_make_more_tasks_not_larger_ones(spark, data_dir, monkeypat
         assert found.rdd.getNumPartitions() >= found.count() // 100
     finally:
         spark.conf.set(limit, before)
+
+
+def test_more_players_make_more_tasks_for_a_season(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 50)
+    league = League(spark, os.path.join(data_dir, "sf0.001"))
+    matches = store.keep(build_dataset(league.elements, league.summaries, league.teams, league.fixtures, FEATURE_INPUTS))
+    assert past_pools(matches, league.fixtures).rdd.getNumPartitions() >= matches.count() // 50
