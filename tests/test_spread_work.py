@@ -57,6 +57,18 @@ def test_more_matches_make_more_tasks_not_larger_ones(spark, data_dir, monkeypat
         spark.conf.set(limit, before)
 
 
+@pytest.mark.parametrize("name", ["player_rolling_form", "player_venue_form", "lagged_player_form"])
+def test_matches_are_not_sorted_for_their_fixture(spark, data_dir, name):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with tables too large to be sent to every task
+    try:
+        plan = getattr(catalog, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "ShuffledHashJoin [fixture_id#" in plan and "SortMergeJoin [fixture_id#" not in plan
+
+
 def test_more_players_make_more_tasks_for_a_season(spark, data_dir, monkeypatch):
     monkeypatch.setattr(rolling, "ROWS_PER_TASK", 50)
     league = League(spark, os.path.join(data_dir, "sf0.001"))
