@@ -9,6 +9,7 @@ from squadcraft.operators.features import FEATURE_INPUTS, feature_table
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.operators.lineups import effective_ownership
 from squadcraft.operators import rolling
+from squadcraft.operators.model import scoring_frame
 from squadcraft.operators.season import past_pools
 from squadcraft.plans import catalog, store
 from squadcraft.sources.landed import League
@@ -69,6 +70,15 @@ def test_matches_are_not_sorted_for_their_fixture(spark, data_dir, name):
     assert "ShuffledHashJoin [fixture_id#" in plan and "SortMergeJoin [fixture_id#" not in plan
 
 
+def test_only_the_latest_matches_meet_their_clubs_for_scoring(spark, data_dir):
+    league = League(spark, os.path.join(data_dir, "sf0.001"))
+    matches = store.keep(build_dataset(league.elements, league.summaries, league.teams, league.fixtures, FEATURE_INPUTS))
+    plan = scoring_frame(matches, league.elements, league.fixtures)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if "Join LeftOuter" in line and "(opponent_team#" in line]
+    latest = next(i for i, line in enumerate(plan) if "Filter (_rn#" in line)
+    assert len(joins) == 1 and joins[0] < latest
+
+
 def test_more_players_make_more_tasks_for_a_season(spark, data_dir, monkeypatch):
     monkeypatch.setattr(rolling, "ROWS_PER_TASK", 50)
     league = League(spark, os.path.join(data_dir, "sf0.001"))
