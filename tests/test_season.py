@@ -22,7 +22,9 @@ def league(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def dataset(league):
-    return build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
+    matches = build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
+    yield matches
+    matches.unpersist()
 
 
 def plain_pool(matches: pd.DataFrame, fixtures: pd.DataFrame, gameweek: int) -> pd.DataFrame:
