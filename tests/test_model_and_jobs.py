@@ -4,10 +4,11 @@ import os
 import tempfile
 import threading
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from squadcraft.operators import features, model
+from squadcraft.operators import boosted_trees, features, model
 from squadcraft.operators.dataset import build_dataset
 from squadcraft.plans import jobs
 from squadcraft.sources.landed import League
@@ -144,6 +145,35 @@ def test_a_tree_takes_one_pass_per_level(spark):
     assert passes(9) - passes(2) == 7 * 3
 
 
+def test_storing_forecasts_takes_no_pass_of_its_own(spark):
+    rows = spark.range(3000).select(F.col("id").alias("player_id"), F.lit(1).alias("fixture_id"), (F.col("id") % 701 / 7).alias("form"))
+    rows = rows.withColumn("total_points", F.sin("form") * 5).cache()
+
+    def passes(trees: int) -> int:
+        group = f"long-fit-{trees}"
+        spark.sparkContext.setJobGroup(group, group)
+        model.train_points_model(rows, features=["form"], max_iter=trees, max_depth=2)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    passes(1)
+    assert passes(13) - passes(2) == 11 * 2
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e6])
+def test_totals_of_ranges_are_exact(scale):
+    """Made-up rows; labels of the larger scale are too long for one sum of rows and residuals."""
+    rng = np.random.default_rng(5)
+    codes, label = rng.integers(0, [[4], [9]], (2, 5000)).astype(np.uint8), rng.normal(size=5000) * scale
+    block = boosted_trees._Block(codes, label, np.zeros(5000))
+    tree = boosted_trees.Tree.leaf(2, 0.0)
+    tree.feature[0], tree.cut[0] = 1, 3
+    found = block.totals(tree, [1, 2], {0: 3, 1: 8})
+    steps = np.rint(label / boosted_trees.STEP)
+    for i, inside in enumerate([(codes[1] <= 3) | (codes[1] == 8), (codes[1] > 3) & (codes[1] != 8)]):
+        ranges = [inside & (codes[f] == c) for f, n in ((0, 4), (1, 9)) for c in range(n)]
+        assert found[0, i].tolist() == [r.sum() for r in ranges] and found[1, i].tolist() == [steps[r].sum() for r in ranges]
+
+
 def test_tuning_fits_side_by_side(spark, league, monkeypatch):
     ds = build_dataset(league.elements, league.summaries, league.teams, league.fixtures).cache()
     both, train, waited = threading.Barrier(2, timeout=60), model.train_points_model, []
